@@ -64,10 +64,13 @@ def new_events(batch: DataFrame, target: DataFrame, key: str = "follow_id") -> D
 
 
 def mark_late(feed: DataFrame, delay_days: int = 3, order_col: str = "received_at",
-              event_col: str = "followed_at") -> DataFrame:
+              event_col: str = "followed_at", initial: int | None = None) -> DataFrame:
     """Adds ``late``: true when the row's event time is more than ``delay_days``
     before the greatest event time of all rows delivered strictly earlier.
 
+    ``initial`` is the greatest event time (epoch microseconds) of rows
+    delivered before ``feed``, when ``feed`` continues an earlier delivery.
+
     The running maximum is a distributed two-level scan: delivery times are
     grouped into hour buckets; each bucket gets the maximum over all earlier
     buckets from a small per-bucket table (one row per hour), and the
@@ -93,7 +96,7 @@ def mark_late(feed: DataFrame, delay_days: int = 3, order_col: str = "received_a
         ).alias("_wm"),
     )
     marks = within.join(before_day, "_day").select(
-        "_day", "_t", F.greatest("_wm", "_pm").alias("_w")
+        "_day", "_t", F.greatest("_wm", "_pm", F.lit(initial).cast("bigint")).alias("_w")
     )
     return (
         df.join(marks, ["_day", "_t"])
