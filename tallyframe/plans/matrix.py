@@ -13,7 +13,7 @@ from tallyframe.functions.numbers import render_double
 from tallyframe.operators import matrix as ops
 from tallyframe.operators.ordering import with_positions
 from tallyframe.plans.common import quarantine, store
-from tallyframe.session import path_exists, read_marker, run_dir, write_marker
+from tallyframe.session import read_marker, run_dir, write_marker
 from tallyframe.sources.cells import (
     cell_problems,
     file_operand,
@@ -56,7 +56,7 @@ def _operands_by_file(spark: SparkSession, folder: str, out: str | None) -> tupl
     return ops.operand(cells, "M"), ops.operand(cells, "N")
 
 
-def _operands_by_tag(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+def operands_by_tag(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
     lines = _lines(spark, folder)
     if out:
         quarantine(cell_problems(lines), f"{out}/quarantine")
@@ -110,37 +110,50 @@ def matmul_tagged(spark: SparkSession, folder: str) -> DataFrame:
     """Single-pass M x N of the tagged cells of all files, text indices;
     written as ``i,k<TAB><SPACE>value`` lines in text order."""
     out = run_dir(spark, "matmul_tagged")
-    m, n = _operands_by_tag(spark, folder, out)
+    m, n = operands_by_tag(spark, folder, out)
     product = store(ops.multiply(m, n), f"{out}/product")
     write_matrix_text(product, f"{out}/text", numeric=False, pad=True)
     return product
 
 
-def staged_product(spark: SparkSession, m: DataFrame, n: DataFrame, stage: str) -> DataFrame:
-    """Two-round product through a stored stage of partial products.
+def stage_partial_products(spark: SparkSession, m: DataFrame, n: DataFrame, stage: str) -> str:
+    """Round one: store every partial product below ``stage``; returns the attempt used.
 
-    Round one writes every partial product to a new attempt folder below
-    ``stage`` and then records that attempt in ``stage/_COMPLETE``. A stage
-    with that record is reused as it is; attempts without it are incomplete
-    and are never read, so a stopped round one is rebuilt, not appended to.
-    Round two reads the complete attempt and sums per result cell.
+    The rows go to a new attempt folder, and ``stage/_COMPLETE`` is written
+    only after they are all written, naming that attempt. A stage that already
+    has the record is reused as it is. Attempts without it are incomplete and
+    never read, so a stopped round one is rebuilt, not appended to.
     """
     import uuid
 
+    done = read_marker(spark, f"{stage}/_COMPLETE")
+    if done is not None:
+        return done.strip()
+    attempt = f"attempt-{uuid.uuid4().hex[:12]}"
+    ops.partial_products(m, n).write.parquet(f"{stage}/{attempt}")
+    write_marker(spark, f"{stage}/_COMPLETE", attempt)
+    return attempt
+
+
+def sum_stage(spark: SparkSession, stage: str) -> DataFrame:
+    """Round two: sum the stored partial products of the complete attempt per cell."""
     done = read_marker(spark, f"{stage}/_COMPLETE")
     if done is None:
-        attempt = f"attempt-{uuid.uuid4().hex[:12]}"
-        ops.partial_products(m, n).write.parquet(f"{stage}/{attempt}")
-        write_marker(spark, f"{stage}/_COMPLETE", attempt)
-        done = attempt
+        raise FileNotFoundError(f"{stage} holds no complete stage")
     stored = spark.read.parquet(f"{stage}/{done.strip()}")
     return stored.groupBy("row_idx", "col_idx").agg(F.sum("value").alias("value"))
 
 
+def staged_product(spark: SparkSession, m: DataFrame, n: DataFrame, stage: str) -> DataFrame:
+    """Two-round product through a stored stage of partial products."""
+    stage_partial_products(spark, m, n, stage)
+    return sum_stage(spark, stage)
+
+
 def matmul_staged(spark: SparkSession, folder: str, stage: str | None = None) -> DataFrame:
     """Two-round M x N of the tagged cells with the partial products stored."""
     out = run_dir(spark, "matmul_staged")
-    m, n = _operands_by_tag(spark, folder, out)
+    m, n = operands_by_tag(spark, folder, out)
     product = store(staged_product(spark, m, n, stage or f"{out}/stage"), f"{out}/product")
     write_matrix_text(product, f"{out}/text", numeric=False, pad=True)
     return product
@@ -177,7 +190,7 @@ def sort_cells_numeric(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_cells_text(spark: SparkSession, folder: str) -> DataFrame:
     """The tagged product's cells with their row-major position, indices as text."""
-    m, n = _operands_by_tag(spark, folder, None)
+    m, n = operands_by_tag(spark, folder, None)
     cells = ops.multiply(m, n)
     return with_positions(cells, [F.col("row_idx"), F.col("col_idx")]).select(
         "position", "row_idx", "col_idx", "value"
