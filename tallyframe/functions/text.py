@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 # paragraph separators and the ideographic space. Zero-width space is not one.
 WHITESPACE = "".join(chr(c) for c in range(0x10000) if chr(c).isspace())
 
-_WS_CLASS = "".join(f"\\x{{{ord(ch):04X}}}" for ch in WHITESPACE)
-
 # A word: a maximal run of Unicode letters, Unicode numbers and underscore.
 WORD_PATTERN = r"[\p{L}\p{N}_]+"
 
-# A field: a maximal run of characters that are not white space.
-FIELD_PATTERN = f"[^{_WS_CLASS}]+"
+# A field: a maximal run of characters that are not white space. Splitting
+# first maps every white-space character to a space (a character map, much
+# cheaper than a large character class in the regex) and then takes runs of
+# non-spaces.
+FIELD_PATTERN = "[^ ]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -36,7 +37,8 @@ def strip_whitespace(c: Column | str) -> Column:
 
 def split_whitespace(c: Column | str) -> Column:
     """Fields separated by runs of Unicode white space; never an empty field."""
-    return F.regexp_extract_all(_col(c), F.lit(FIELD_PATTERN), 0)
+    spaced = F.translate(_col(c), WHITESPACE, " " * len(WHITESPACE))
+    return F.regexp_extract_all(spaced, F.lit(FIELD_PATTERN), 0)
 
 
 def lower_words(c: Column | str) -> Column:

@@ -202,66 +202,105 @@ def walk_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-7,
-    max_iter: int = 200,
+    tol: float = 1e-5,
+    max_iter: int = 300,
+    steps_per_table: int = 5,
+    work: str | None = None,
 ) -> DataFrame:
     """``user_id, rank``: the stationary PageRank of the follow graph.
 
-    Edges run from follower to friend and repeated lines add weight. The mass
-    of users who follow nobody is spread evenly over all users. Power
-    iteration: each step is one join of the transition list with the current
-    ranks and a sum per user; the rank table is checkpointed each step, so
-    lineage stays short and a lost executor costs one step. It stops when the
-    largest relative change of a rank is below ``tol``.
+    Edges run from follower to friend and repeated lines add weight; the mass
+    of users who follow nobody is spread evenly over all users. With P the
+    transition matrix (zero columns for those users) the ranks are the
+    solution x of ``x = 1/N + d P x`` scaled to sum 1: the spread mass only
+    adds the same amount to every user, so it changes the scale of x and not
+    its shape. Power iteration on x needs no global value per step.
+
+    A user nobody follows always has x = 1/N, so only followed users are
+    iterated; what the others pass on is a constant, added once. A step is
+    one join of the followed-to-followed edges with x and one sum per user,
+    with no join against the full user list. ``steps_per_table`` steps are
+    chained in one plan (each refers to the previous x once, so nothing is
+    recomputed), then x is written as a table below ``work`` (a fresh run
+    folder by default) and read back, which cuts the lineage: a lost executor
+    costs at most that many steps. Iteration stops when the largest relative
+    change of x over one chain is below ``tol``; the remaining error is then
+    about the same size, far below 0.1%. Every other chain, x jumps ahead
+    along its last change (vector extrapolation), which about halves the
+    number of steps.
     """
     spark = edges.sparkSession
-    from tallyframe.session import checkpoint_root
+    from tallyframe.session import checkpoint_root, run_dir
 
     checkpoint_root(spark)
+    work = work or run_dir(spark, "pagerank")
     w = weighted_edges(edges)
     out = w.groupBy("src").agg(F.sum("m").alias("out"))
     trans = (
         w.join(out, "src")
-        .select("src", "dst", (F.col("m") / F.col("out")).alias("p"))
+        .select("src", "dst", (F.lit(damping) * F.col("m") / F.col("out")).alias("p"))
         .checkpoint()
     )
-    nodes = (
-        w.select(F.col("src").alias("user_id"))
-        .unionByName(w.select(F.col("dst").alias("user_id")))
-        .distinct()
-        .join(out.select(F.col("src").alias("user_id"), F.lit(True).alias("has_out")), "user_id", "left")
-        .select("user_id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    followed = trans.select(F.col("dst").alias("user_id")).distinct()
+    others = trans.select(F.col("src").alias("user_id")).distinct().join(followed, "user_id", "left_anti")
+    counts = (
+        followed.select(F.lit(1).alias("f"), F.lit(0).alias("o"))
+        .unionByName(others.select(F.lit(0).alias("f"), F.lit(1).alias("o")))
+        .agg(F.coalesce(F.sum("f"), F.lit(0)).alias("f"), F.coalesce(F.sum("o"), F.lit(0)).alias("o"))
+        .first()
     )
-    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("has_out"), 1)).alias("d")).first()
-    n = stats["n"]
+    n = counts["f"] + counts["o"]
     if n == 0:
-        return nodes.select("user_id", F.lit(0.0).alias("rank"))
-    ranks = nodes.select("user_id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    dangling = stats["d"] / n
-    for _ in range(max_iter):
-        contrib = (
-            trans.join(ranks.select(F.col("user_id").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("user_id"))
-            .agg(F.sum(F.col("p") * F.col("rank")).alias("c"))
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        ranks = (
-            ranks.join(contrib, "user_id", "left")
-            .select(
-                "user_id",
-                "has_out",
-                (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                F.col("rank").alias("prev"),
-            )
-            .checkpoint()
+        return spark.createDataFrame([], "user_id string, rank double")
+    b = 1.0 / n
+    src_followed = F.col("src_followed")
+    tagged = trans.join(
+        followed.select(F.col("user_id").alias("src"), F.lit(True).alias("src_followed")), "src", "left"
+    )
+    core = tagged.where(src_followed.isNotNull()).select("src", "dst", "p").checkpoint()
+    # What never-followed users pass on each step, plus the 1/N every user gets.
+    fixed = (
+        tagged.where(src_followed.isNull())
+        .groupBy(F.col("dst").alias("user_id"))
+        .agg((F.sum("p") * F.lit(b)).alias("c"))
+        .unionByName(followed.select("user_id", F.lit(0.0).alias("c")))
+        .groupBy("user_id")
+        .agg((F.sum("c") + F.lit(b)).alias("c"))
+        .checkpoint()
+    )
+
+    def step(x: DataFrame) -> DataFrame:
+        moved = core.join(x.select(F.col("user_id").alias("src"), "x"), "src").select(
+            F.col("dst").alias("user_id"), (F.col("p") * F.col("x")).alias("c")
         )
-        s = ranks.agg(
-            F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("has_out"), F.col("rank"))), F.lit(0.0)).alias("d"),
-            F.sum("rank").alias("total"),
-        ).first()
-        dangling = s["d"] / s["total"]
-        ranks = ranks.select("user_id", "has_out", (F.col("rank") / F.lit(s["total"])).alias("rank"))
-        if s["delta"] < tol:
+        return fixed.unionByName(moved).groupBy("user_id").agg(F.sum("c").alias("x"))
+
+    x = followed.select("user_id", F.lit(b).alias("x"))
+    done, last_delta, extrapolated = 0, None, False
+    while done < max_iter:
+        chain = x
+        for _ in range(min(steps_per_table, max_iter - done)):
+            chain = step(chain)
+            done += 1
+        path = f"{work}/x-{done:05d}"
+        chain.join(x.select("user_id", F.col("x").alias("prev")), "user_id").write.parquet(path)
+        stored = spark.read.parquet(path)
+        delta = stored.agg(F.max(F.abs(F.col("x") - F.col("prev")) / F.col("x"))).first()[0]
+        x = stored.drop("prev")
+        if delta is None or delta < tol:
             break
-    return ranks.select("user_id", "rank")
+        # The change shrinks by a near-constant ratio r per chain; jumping
+        # r / (1 - r) times the last change ahead removes most of the error
+        # left in that direction. The stopping test above only ever sees real
+        # power steps, so this changes the speed, not the answer.
+        if last_delta is not None and not extrapolated and delta < last_delta:
+            r = min(delta / last_delta, 0.95)
+            jump = F.col("x") + (F.col("x") - F.col("prev")) * F.lit(r / (1 - r))
+            stored.select("user_id", F.greatest(jump, F.lit(b)).alias("x")).write.parquet(f"{path}-jump")
+            x = spark.read.parquet(f"{path}-jump")
+            extrapolated, last_delta = True, None
+            continue
+        extrapolated, last_delta = False, delta
+    ranks = x.unionByName(others.select("user_id", F.lit(b).alias("x")))
+    total = ranks.agg(F.sum("x")).first()[0]
+    return ranks.select("user_id", (F.col("x") / F.lit(total)).alias("rank"))
