@@ -20,10 +20,11 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
     ``bad_value`` (field 4 not a finite decimal number).
     """
     stripped = strip_whitespace("line")
-    parts = F.split(stripped, r"\|", -1)
+    # Strip and split once per line: the generator keeps Catalyst from copying
+    # the split into every predicate that reads its fields.
+    once = F.inline(F.array(F.struct(stripped.alias("_s"), F.split(stripped, r"\|", -1).alias("_p"))))
     return (
-        lines.withColumn("_s", stripped)
-        .withColumn("_p", parts)
+        lines.select("*", once)
         .withColumn(
             "problem",
             F.when(F.col("_s") == "", F.lit("blank"))

@@ -19,9 +19,11 @@ def parse_edge_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     two fields). With ``strict`` any line without exactly two fields fails the
     job; the check sits in a filter so that it cannot be pruned away.
     """
-    fields = split_whitespace("line")
+    # Split once per line: the generator keeps Catalyst from copying the
+    # split into every predicate that reads the fields.
+    once = F.inline(F.array(F.struct(split_whitespace("line").alias("_fields"))))
     parsed = (
-        lines.withColumn("_fields", fields)
+        lines.select("*", once)
         .withColumn("n_fields", F.size("_fields"))
         .withColumn("friend", F.get("_fields", 0))
         .withColumn("follower", F.get("_fields", 1))

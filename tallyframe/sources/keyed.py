@@ -21,9 +21,9 @@ def parse_keyed_lines(lines: DataFrame) -> DataFrame:
     exactly one tab with non-empty text on both sides. ``value`` loses its own
     outer white space (a space after the tab is allowed).
     """
-    parts = F.split(strip_whitespace("line"), "\t", -1)
+    once = F.inline(F.array(F.struct(F.split(strip_whitespace("line"), "\t", -1).alias("_p"))))
     return (
-        lines.withColumn("_p", parts)
+        lines.select("*", once)
         .withColumn("key", F.when(F.size("_p") == 2, F.get("_p", 0)))
         .withColumn("value", F.when(F.size("_p") == 2, strip_whitespace(F.get("_p", 1))))
         .withColumn(

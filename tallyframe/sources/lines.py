@@ -11,18 +11,19 @@ from tallyframe.session import path_exists, qualified
 _WRITTEN_HERE: set[str] = set()
 
 
-def load_table(spark: SparkSession, folder: str, name: str, spread: bool = True) -> DataFrame:
+def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder``.
 
     A large table stored as a few row groups scans in a few tasks. With
-    ``spread`` the rows are spread over the cluster's cores when the scan has
-    fewer splits than cores; on inputs with many splits this is a no-op.
+    ``spread`` the rows are hashed on the first column over the cluster's
+    cores when the scan has fewer splits than cores; on inputs with many
+    splits this is a no-op.
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores, F.col(df.columns[0]))
     return df
 
 
