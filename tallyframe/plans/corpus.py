@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import sketches, text
-from tallyframe.plans.common import quarantine, store
+from tallyframe.plans.common import quarantine
 from tallyframe.session import run_dir
 from tallyframe.sources.keyed import parse_saved_counts, read_counts_text, write_keyed
 from tallyframe.sources.lines import load_table, read_lines, write_lines
