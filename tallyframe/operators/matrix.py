@@ -53,13 +53,28 @@ def sum_cells(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
+def combine(cells: DataFrame) -> DataFrame:
+    """Add up repeated coordinates (combined map-side before the shuffle).
+
+    Zero sums stay as rows, so a cell whose values cancel still takes part.
+    """
+    return cells.groupBy("row_idx", "col_idx").agg(F.sum("value").alias("value"))
+
+
+def multiply(left: DataFrame, right: DataFrame, combine_first: bool = True) -> DataFrame:
     """The product ``left x right`` as cells ``row_idx, col_idx, value``.
 
     Join on the inner index, then a sum per result cell; the partial sum runs
     in the join's stage, so each task ships at most one row per result cell it
-    touched.
+    touched. With ``combine_first`` repeated coordinates of each operand are
+    added before the join (the product is linear, so the result is the same):
+    an inner index held by many lines then pairs at most its distinct rows
+    with its distinct columns, however often the lines repeat. Adaptive skew
+    handling still splits an inner index whose partition is much larger
+    than the others.
     """
+    if combine_first:
+        left, right = combine(left), combine(right)
     return (
         partial_products(left, right)
         .groupBy("row_idx", "col_idx")
@@ -73,11 +88,11 @@ def gram(cells: DataFrame) -> DataFrame:
     Repeated coordinates are added first; the product is linear, so the result
     is the same and each row pairs at most its distinct columns.
     """
-    combined = cells.groupBy("row_idx", "col_idx").agg(F.sum("value").alias("value"))
+    combined = combine(cells)
     transposed = combined.select(
         F.col("col_idx").alias("row_idx"), F.col("row_idx").alias("col_idx"), "value"
     )
-    return multiply(transposed, combined)
+    return multiply(transposed, combined, combine_first=False)
 
 
 def matrix_stats(cells: DataFrame) -> DataFrame:
