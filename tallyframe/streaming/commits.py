@@ -70,6 +70,45 @@ class CommitLog:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+    def read_current(self, part: str, schema: StructType | str, keys: list[str], values: list[str],
+                     pending: DataFrame | None = None) -> DataFrame:
+        """Each key's latest committed values of a keyed part.
+
+        Reading starts from the newest committed snapshot (see
+        :func:`keyed_writer`) and adds only the deltas committed after it, so
+        the cost does not grow with the number of batches. ``pending`` adds the
+        rows of a batch that is being written.
+        """
+        done = self.committed()
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        snaps = [r for r in done if r.get("snapshot")]
+        start = snaps[-1]["batch_id"] if snaps else -1
+        paths = [f"{snaps[-1]['attempt']}/{part}-snapshot"] if snaps else []
+        paths += [f"{r['attempt']}/{part}" for r in done if r["batch_id"] > start]
+        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        if pending is not None:
+            rows = rows.unionByName(pending)
+        return latest_per_key(rows, keys, values)
+
+
+def keyed_writer(log: CommitLog, part: str, schema: str, keys: list[str], values: list[str],
+                 compact_every: int = 10):
+    """``write_parts`` for keyed updates: writes the batch's changed keys and,
+    every ``compact_every`` batches, a snapshot of all keys' current values."""
+
+    def write(df: DataFrame, batch_id: int, attempt: str) -> dict:
+        put(df, attempt, part, batch_id)
+        if (batch_id + 1) % compact_every:
+            return {}
+        pending = log.spark.read.parquet(f"{attempt}/{part}")
+        current = log.read_current(part, schema, keys, values, pending=pending)
+        put(current, attempt, f"{part}-snapshot", batch_id)
+        return {"snapshot": True}
+
+    return write
+
+
 def put(df: DataFrame, attempt: str, part: str, batch_id: int) -> None:
     """Write one part of a batch, tagging every row with ``batch_id``."""
     df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{attempt}/{part}")

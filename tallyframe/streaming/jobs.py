@@ -18,7 +18,10 @@ from tallyframe.operators import feed as feed_ops
 from tallyframe.operators import graph, matrix, text
 from tallyframe.sources.cells import cell_problems, read_matrix
 from tallyframe.sources.edges import edge_problems, read_edges
-from tallyframe.streaming.commits import CommitLog, exactly_once, latest_per_key, put
+from tallyframe.streaming.commits import CommitLog, exactly_once, keyed_writer, put
+
+WORD_COUNTS = "word string, occurrences bigint, batch_id bigint"
+FOLLOWER_COUNTS = "user_id string, followers bigint, batch_id bigint"
 
 _DAY_MICROS = 86_400_000_000
 
@@ -53,34 +56,27 @@ def _quarantine_stream(rows: DataFrame, out: str, checkpoint: str, available_now
 # Word counts ---------------------------------------------------------------
 
 def start_word_count(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                     name: str | None = None) -> StreamingQuery:
+                     name: str | None = None, compact_every: int = 10) -> StreamingQuery:
     """Running word counts: Spark's state store keeps the totals and each batch
-    commits the words whose count changed."""
-    spark = lines.sparkSession
-    log = CommitLog(spark, out)
-
-    def write(df, batch_id, attempt):
-        put(df, attempt, "counts", batch_id)
-
+    commits the words whose count changed (plus a full snapshot every
+    ``compact_every`` batches)."""
+    log = CommitLog(lines.sparkSession, out)
+    write = keyed_writer(log, "counts", WORD_COUNTS, ["word"], ["occurrences"], compact_every)
     return _start(text.word_count(lines), "update", exactly_once(log, write), checkpoint, available_now, name)
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
     """The committed word counts: for each word, its latest total."""
-    rows = CommitLog(spark, out).read("counts", "word string, occurrences bigint, batch_id bigint")
-    return latest_per_key(rows, ["word"], ["occurrences"])
+    return CommitLog(spark, out).read_current("counts", WORD_COUNTS, ["word"], ["occurrences"])
 
 
 # Follower counts and summary -------------------------------------------------
 
 def start_follower_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                          name: str | None = None) -> list[StreamingQuery]:
+                          name: str | None = None, compact_every: int = 10) -> list[StreamingQuery]:
     """Running follower counts, plus a second query that quarantines blank lines."""
-    spark = lines.sparkSession
-    log = CommitLog(spark, out)
-
-    def write(df, batch_id, attempt):
-        put(df, attempt, "counts", batch_id)
+    log = CommitLog(lines.sparkSession, out)
+    write = keyed_writer(log, "counts", FOLLOWER_COUNTS, ["user_id"], ["followers"], compact_every)
 
     counts = graph.follower_counts(read_edges(lines))
     blank = edge_problems(lines).where(F.col("problem") == "blank")
@@ -91,8 +87,8 @@ def start_follower_counts(lines: DataFrame, out: str, checkpoint: str, available
 
 
 def current_follower_counts(spark: SparkSession, out: str) -> DataFrame:
-    rows = CommitLog(spark, out).read("counts", "user_id string, followers bigint, batch_id bigint")
-    return latest_per_key(rows, ["user_id"], ["followers"])
+    """The committed follower counts: for each user, the latest total."""
+    return CommitLog(spark, out).read_current("counts", FOLLOWER_COUNTS, ["user_id"], ["followers"])
 
 
 SUMMARY_SCHEMA = (

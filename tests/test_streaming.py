@@ -28,11 +28,11 @@ BATCHES = [["the cat sat", "The Cat"], ["", "a dog; the dog"], ["ΟΔΟΣ cat"],
 def test_word_count_stream_with_restart(spark, scratch):
     land(spark, f"{scratch}/landing", BATCHES)
     stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA)
-    q = jobs.start_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", available_now=False)
+    q = jobs.start_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", available_now=False, compact_every=2)
     while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
         time.sleep(0.05)
     q.stop()
-    jobs.start_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    jobs.start_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", compact_every=2).awaitTermination()
     got = {r.word: r.occurrences for r in jobs.current_word_counts(spark, f"{scratch}/out").collect()}
     all_lines = lines_df(spark, [line for b in BATCHES for line in b])
     want = {r.word: r.occurrences for r in text.word_count(all_lines).collect()}
@@ -78,7 +78,7 @@ def test_follower_counts_stream_counts_each_line_once(spark, scratch):
     batches = [["1 2", "1 3"], ["   "], ["2 1", "1 4 extra", "7"]]
     land(spark, f"{scratch}/landing", batches)
     stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA)
-    for q in jobs.start_follower_counts(stream, f"{scratch}/out", f"{scratch}/ckpt"):
+    for q in jobs.start_follower_counts(stream, f"{scratch}/out", f"{scratch}/ckpt", compact_every=2):
         q.awaitTermination()
     got = {r.user_id: r.followers for r in jobs.current_follower_counts(spark, f"{scratch}/out").collect()}
     lines = lines_df(spark, [l for b in batches for l in b])
