@@ -43,14 +43,27 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_tagged_cells(lines: DataFrame) -> DataFrame:
+def _checked(parsed: DataFrame, strict: bool) -> DataFrame:
+    if not strict:
+        return parsed
+    # The check sits in a filter, so pruning the output columns cannot skip it.
+    return parsed.where(
+        F.assert_true(
+            F.col("problem").isNull(),
+            F.concat(F.lit("malformed cell line: "), F.col("line")),
+        ).isNull()
+    )
+
+
+def read_tagged_cells(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Valid cells ``line_id, tag, row_idx, col_idx, value`` with text indices.
 
     The tag is kept exactly as written and the indices keep leading zeros;
-    the file a line comes from plays no part.
+    the file a line comes from plays no part. Invalid lines give no row (see
+    :func:`cell_problems`); with ``strict`` they fail the job instead.
     """
     return (
-        parse_cell_lines(lines)
+        _checked(parse_cell_lines(lines), strict)
         .where(F.col("problem").isNull())
         .select(
             "line_id",
@@ -68,15 +81,16 @@ def file_operand(file_name: str = "file_name"):
     return F.when(base == "M.txt", F.lit("M")).when(base == "N.txt", F.lit("N"))
 
 
-def read_matrix(lines: DataFrame) -> DataFrame:
+def read_matrix(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Valid cells of the M.txt and N.txt files with integer indices.
 
     Returns ``line_id, operand, row_idx, col_idx, value``; the operand comes
     from the file name and the tag field is ignored. Leading zeros of indices
     are ignored (``007`` is 7); repeated coordinates and zeros are kept.
+    With ``strict`` an invalid line fails the job.
     """
     return (
-        parse_cell_lines(lines.withColumn("_operand", file_operand()))
+        _checked(parse_cell_lines(lines.withColumn("_operand", file_operand())), strict)
         .where(F.col("_operand").isNotNull() & F.col("problem").isNull())
         .select(
             "line_id",

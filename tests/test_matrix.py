@@ -103,3 +103,10 @@ def test_stats(spark):
     cells = read_matrix(lines_df(spark, ["M|1|1|0", "M|1|1|-0.0", "M|3|2|2"], "M.txt"))
     row = ops.matrix_stats(cells).first()
     assert tuple(row) == ("M", 3, 2, 1, 2, 1, 3, 1, 2, 2.0)
+
+
+def test_strict_cells_fail_on_malformed_lines(spark):
+    good = lines_df(spark, ["M|1|1|2"], "M.txt")
+    assert read_matrix(good, strict=True).count() == 1
+    with pytest.raises(Exception):
+        read_tagged_cells(lines_df(spark, ["M|1|1|2", "M|1|1"]), strict=True).count()
