@@ -204,7 +204,7 @@ def pagerank(
     damping: float = 0.85,
     tol: float = 1e-5,
     max_iter: int = 300,
-    steps_per_table: int = 5,
+    steps_per_table: int = 8,
     work: str | None = None,
 ) -> DataFrame:
     """``user_id, rank``: the stationary PageRank of the follow graph.
