@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB: one file per job, stating what the job returns.
+"""DuckDB SQL, one file per job, stating what the job returns.
 
 Each file reads the input tables as views under their own names
 (``text_lines``, ``edge_lines``, ``follows``, ``cell_lines``,
@@ -12,12 +12,12 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of the job ``name``."""
+    """The SQL statement of what the job ``name`` returns."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+    """Names of the jobs that have such SQL."""
     return sorted(
         p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
     )

@@ -41,6 +41,7 @@ def test_report_lines(spark):
 
 
 def test_field_rules(spark):
+    # Deliberately malformed edge lines, made up for the test.
     df = lines_df(spark, ["a\t b ", "a b c", "a", "   ", "0123 123\r"])
     got = [(r.friend, r.follower, r.problem) for r in parse_edge_lines(df).orderBy("line_id").collect()]
     assert got == [

@@ -54,6 +54,7 @@ def test_positions_over_many_partitions(spark):
 
 
 def test_record_rules(spark):
+    # Deliberately malformed cell lines, made up for the test.
     lines = ["X|1|1|5", "m|1|1|5", "M|1|01|5", "N|1|1|2", "M|1|1|5|extra", "M|1|1", "M|1|1|abc", "", "M|1|1|NaN",
              "M|1|1|inf", "M|1|1|1,5", "M|1|1|", " M|2|3|1e3 \r", "M|a|1|1", "M|1|1|1e999"]
     problems = {r.line: r.problem for r in cell_problems(lines_df(spark, lines)).collect()}

@@ -44,6 +44,7 @@ def test_keyed_round_trip(spark, scratch):
 
 
 def test_saved_line_rules(spark):
+    # Saved output lines, some deliberately malformed, made up for the test.
     raw = ["u1\t3", " u2\t 4 \r", "u3 5", "", "u4\t-1", "u5\t1\t2", "\t7", "u6\tx", "u1\t2"]
     df = lines_df(spark, raw).withColumn("job", F.lit("follower_counts"))
     parsed = {r.line: (r.valid, r.key, r["count"]) for r in parse_saved_counts(df).collect()}

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what its SQL returns, over the
+"""Every job with a SQL statement returns what that SQL returns, over the
 sf0.01 tables and over the small copy with odd rows."""
 
 import pytest
