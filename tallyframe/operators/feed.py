@@ -7,13 +7,12 @@ evenly, before any count by the (skewed) followed user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import graph_summary
 
 _DAY_MICROS = 86_400_000_000
-_HOUR_MICROS = 3_600_000_000
 
 
 def utc_day(ts: str) -> F.Column:
@@ -70,39 +69,25 @@ def mark_late(feed: DataFrame, delay_days: int = 3, order_col: str = "received_a
 
     ``initial`` is the greatest event time (epoch microseconds) of rows
     delivered before ``feed``, when ``feed`` continues an earlier delivery.
-
-    The running maximum is a distributed two-level scan: delivery times are
-    grouped into hour buckets; each bucket gets the maximum over all earlier
-    buckets from a small per-bucket table (one row per hour), and the
-    deliveries within a bucket get the maximum over the earlier deliveries of
-    that bucket from a window partitioned by bucket. No step brings the feed
-    into one task.
+    Rows delivered at the same time are first combined into one row per
+    delivery time; the running maximum over delivery times is then a
+    distributed prefix scan (:func:`tallyframe.operators.ordering.max_before`).
     """
+    from tallyframe.operators.ordering import max_before
+
     delay = delay_days * _DAY_MICROS
-    t = F.unix_micros(F.col(order_col))
-    df = feed.withColumn("_t", t).withColumn("_e", F.unix_micros(F.col(event_col)))
-    df = df.withColumn("_day", F.floor(F.col("_t") / F.lit(_HOUR_MICROS)))
-    per_time = df.groupBy("_day", "_t").agg(F.max("_e").alias("_m"))
-    per_day = per_time.groupBy("_day").agg(F.max("_m").alias("_dm"))
-    before_day = per_day.select(
-        "_day",
-        F.max("_dm").over(Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_pm"),
-    )
-    within = per_time.select(
-        "_day",
-        "_t",
-        F.max("_m").over(
-            Window.partitionBy("_day").orderBy("_t").rowsBetween(Window.unboundedPreceding, -1)
-        ).alias("_wm"),
+    df = feed.withColumn("_t", F.unix_micros(F.col(order_col))).withColumn(
+        "_e", F.unix_micros(F.col(event_col))
     )
-    marks = within.join(before_day, "_day").select(
-        "_day", "_t", F.greatest("_wm", "_pm", F.lit(initial).cast("bigint")).alias("_w")
+    per_time = df.groupBy("_t").agg(F.max("_e").alias("_m"))
+    marks = max_before(per_time, "_t", "_m", "_w").select(
+        "_t", F.greatest("_w", F.lit(initial).cast("bigint")).alias("_w")
     )
     return (
-        df.join(marks, ["_day", "_t"])
+        df.join(marks, "_t")
         .withColumn(
             "late",
             F.coalesce(F.col("_w").isNotNull() & (F.col("_e") < F.col("_w") - F.lit(delay)), F.lit(False)),
         )
-        .drop("_t", "_e", "_day", "_w")
+        .drop("_t", "_e", "_w")
     )

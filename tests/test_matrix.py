@@ -111,3 +111,19 @@ def test_strict_cells_fail_on_malformed_lines(spark):
     assert read_matrix(good, strict=True).count() == 1
     with pytest.raises(Exception):
         read_tagged_cells(lines_df(spark, ["M|1|1|2", "M|1|1"]), strict=True).count()
+
+
+def test_max_before_over_many_partitions(spark):
+    import random
+
+    from tallyframe.operators.ordering import max_before
+
+    rnd = random.Random(2)
+    rows = [(t, rnd.choice([None, rnd.randrange(1000)])) for t in rnd.sample(range(100000), 3000)]
+    df = spark.createDataFrame(rows, "t bigint, v bigint").repartition(11)
+    got = {r.t: r.w for r in max_before(df, "t", "v", "w").collect()}
+    best = None
+    for t, v in sorted(rows):
+        assert got[t] == best
+        if v is not None:
+            best = v if best is None else max(best, v)
