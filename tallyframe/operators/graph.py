@@ -181,9 +181,14 @@ def walk_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
 
     walks(u, 1) counts edges into u; walks(u, h+1) = sum over edges v->u of
     walks(v, h). Each hop is a join of the weighted edge list with the
-    previous hop on the walk's last user, then a sum per new last user.
+    previous hop on the walk's last user, then a sum per new last user. The
+    weighted edge list is checkpointed, so the input is parsed once; the
+    hops themselves are small aggregates over it.
     """
-    w = weighted_edges(edges)
+    from tallyframe.session import checkpoint_root
+
+    checkpoint_root(edges.sparkSession)
+    w = weighted_edges(edges).checkpoint()
     hop = w.groupBy(F.col("dst").alias("user_id")).agg(F.sum("m").cast("bigint").alias("walks"))
     hops = [hop.select("user_id", F.lit(1).alias("hops"), "walks")]
     for h in range(2, max_hops + 1):
