@@ -62,7 +62,9 @@ def render_double(c: Column | str) -> Column:
     java = v.cast("string")
     mantissa = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
     exponent = F.regexp_extract(java, r"E(-?)([0-9]+)$", 2)
-    small = F.concat(mantissa, F.lit("e-"), F.lpad(exponent, 2, "0"))
+    # At least two exponent digits; lpad alone would cut a longer exponent.
+    exponent = F.when(F.length(exponent) < 2, F.lpad(exponent, 2, "0")).otherwise(exponent)
+    small = F.concat(mantissa, F.lit("e-"), exponent)
     return (
         F.when(F.isnan(v) | (F.abs(v) == F.lit(_INF)),
                F.raise_error(F.concat(F.lit("cannot render a non-finite value: "), java)))

@@ -80,7 +80,7 @@ def test_operands_by_file_name(spark):
     "value, text",
     [(2.0, "2"), (-0.0, "0"), (1e-4, "0.0001"), (1e-5, "1e-05"), (12345678.5, "12345678.5"),
      (0.1 + 0.2, "0.30000000000000004"), (1e19, "10000000000000000000"), (-1.25, "-1.25"),
-     (1.5e-7, "1.5e-07"), (0.000123456789012345, "0.000123456789012345")],
+     (1.5e-7, "1.5e-07"), (0.000123456789012345, "0.000123456789012345"), (2.5e-195, "2.5e-195")],
 )
 def test_render_double(spark, value, text):
     got = spark.createDataFrame([(value,)], "v double").select(render_double("v")).first()[0]
