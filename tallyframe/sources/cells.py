@@ -110,3 +110,17 @@ def cell_problems(lines: DataFrame) -> DataFrame:
         .where(F.col("problem").isNotNull())
         .select("line_id", "file_name", "line_no", "line", "problem")
     )
+
+
+def read_tagged_cell_files(spark, paths, strict: bool = False) -> DataFrame:
+    """Tagged cells of ``tag|row|col|value`` text files (see :func:`read_tagged_cells`)."""
+    from tallyframe.sources.lines import read_line_table
+
+    return read_tagged_cells(read_line_table(spark, paths), strict=strict)
+
+
+def read_matrix_files(spark, paths, strict: bool = False) -> DataFrame:
+    """Cells of M.txt and N.txt text files with integer indices (see :func:`read_matrix`)."""
+    from tallyframe.sources.lines import read_line_table
+
+    return read_matrix(read_line_table(spark, paths), strict=strict)

@@ -71,3 +71,10 @@ def edges_with_follower(lines: DataFrame) -> DataFrame:
         .where(F.col("n_fields") >= 2)
         .select("line_id", "friend", "follower")
     )
+
+
+def read_edge_files(spark, paths, strict: bool = False) -> DataFrame:
+    """Edges of edge-list text files (see :func:`read_edges`)."""
+    from tallyframe.sources.lines import read_line_table
+
+    return read_edges(read_line_table(spark, paths), strict=strict)

@@ -77,3 +77,17 @@ def write_lines(
         out = out.coalesce(1)
     out.write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path)
     _WRITTEN_HERE.add(target)
+
+
+def read_line_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as a lines table ``line_id, file_name, line_no, line``.
+
+    ``line_id`` is unique within this read (not stable across reads);
+    ``line_no`` is NULL, since a split text file has no global line numbers.
+    """
+    return read_lines(spark, paths).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        "file_name",
+        F.lit(None).cast("int").alias("line_no"),
+        "line",
+    )
