@@ -65,9 +65,10 @@ def heavy_hitters(
 
     Guarantees with ``k`` counters and N values: every key with at least
     ``share * N`` occurrences is returned; each estimate is within
-    ``N / (k + 1)`` of the truth; no returned key has fewer than
-    ``share * N - 2 N / (k + 1)`` occurrences. Memory per task is bounded by
-    ``k`` counters plus one Arrow batch.
+    ``N / (2 (k + 1))`` of the truth (a counter is short by at most
+    ``N / (k + 1)`` and the estimate is the middle of that range); no
+    returned key has fewer than ``share * N - N / (k + 1)`` occurrences.
+    Memory per task is bounded by ``k`` counters plus one Arrow batch.
     """
     partial = df.select(F.col(col).cast("string").alias("key")).mapInArrow(
         _summary_of_partition(k), "key string, n bigint"
