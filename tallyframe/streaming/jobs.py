@@ -203,7 +203,8 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
         kept = stored.where(~F.col("late") & F.col("followed_at").isNotNull()).select(
             "follow_id", F.col("friend").alias("user_id"), feed_ops.utc_day("followed_at").alias("day")
         )
-        kept.write.parquet(f"{attempt}/events")
+        # Partitioned by day, so finishing a day reads only that day's files.
+        kept.write.partitionBy("day").parquet(f"{attempt}/events")
         top = stored.agg(F.max(F.unix_micros("followed_at"))).first()[0]
         seen = [x for x in (prev_w, top) if x is not None]
         w = max(seen) if seen else None
@@ -211,7 +212,7 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
         final_before = None if w is None else (w - delay) // _DAY_MICROS
         if final_before is not None and (prev_final is None or final_before > prev_final):
             lo = F.lit(prev_final if prev_final is not None else -(1 << 31))
-            events = _events(log).unionByName(spark.read.parquet(f"{attempt}/events"))
+            events = _events(log, [attempt])
             day_no = F.unix_date("day")
             (
                 events.where((day_no >= lo) & (day_no < F.lit(final_before)))
@@ -224,12 +225,17 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
     return _start(feed, "append", exactly_once(log, write), checkpoint, available_now, name)
 
 
-def _events(log: CommitLog) -> DataFrame:
-    paths = [f"{r['attempt']}/events" for r in log.committed()]
+def _events(log: CommitLog, pending: list[str] = ()) -> DataFrame:
+    """Kept events of all committed batches (and of ``pending`` attempts).
+
+    Each batch folder is read as its own root, so its ``day=`` partitions are
+    discovered and a filter on ``day`` prunes files.
+    """
     schema = "follow_id bigint, user_id string, day date"
-    if not paths:
-        return log.spark.createDataFrame([], schema)
-    return log.spark.read.schema(schema).parquet(*paths)
+    out = log.spark.createDataFrame([], schema)
+    for attempt in [r["attempt"] for r in log.committed()] + list(pending):
+        out = out.unionByName(log.spark.read.schema(schema).parquet(f"{attempt}/events"))
+    return out
 
 
 def current_daily_new_followers(spark: SparkSession, out: str) -> DataFrame:
