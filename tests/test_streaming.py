@@ -83,3 +83,37 @@ def test_follower_counts_stream_counts_each_line_once(spark, scratch):
     got = {r.user_id: r.followers for r in jobs.current_follower_counts(spark, f"{scratch}/out").collect()}
     lines = lines_df(spark, [l for b in batches for l in b])
     assert got == {r.user_id: r.followers for r in graph.follower_counts(read_edges(lines)).collect()}
+
+
+def test_daily_new_followers_stream_drops_late_rows(spark, scratch):
+    import datetime as dt
+    import random
+
+    # A follow feed made up for the test, delivered in received_at order.
+    rnd = random.Random(4)
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    for i in range(200):
+        got = t0 + dt.timedelta(hours=2 * i)
+        lag = dt.timedelta(days=rnd.choice([0, 0, 1, 4, 6]), hours=rnd.randrange(0, 5))
+        at = None if i % 37 == 0 else got - lag
+        rows.append((i, rnd.choice(["100", "7", "010"]), str(i), at, got))
+        if i % 9 == 0:
+            rows.append((i, rows[-1][1], str(i), at, got + dt.timedelta(minutes=30)))
+    schema = "follow_id bigint, friend string, follower string, followed_at timestamp, received_at timestamp"
+    rows.sort(key=lambda r: r[4])
+    for b in range(4):
+        part = rows[b * len(rows) // 4:(b + 1) * len(rows) // 4]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/landing/part-{b:03d}")
+        time.sleep(0.02)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", schema)
+    jobs.start_daily_new_followers(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    got = {(r.user_id, r.day): r.new_followers for r in jobs.current_daily_new_followers(spark, f"{scratch}/out").collect()}
+    kept = {}
+    for fid, friend, _, at, rec in rows:
+        earlier = [r[3] for r in rows if r[4] < rec and r[3] is not None]
+        w = max(earlier) if earlier else None
+        if at is None or (w is not None and at < w - dt.timedelta(days=3)):
+            continue
+        kept.setdefault((friend, at.date()), set()).add(fid)
+    assert got == {k: len(v) for k, v in kept.items()}
