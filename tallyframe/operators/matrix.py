@@ -115,3 +115,19 @@ def matrix_stats(cells: DataFrame) -> DataFrame:
         F.max("col_idx").alias("max_col"),
         F.sum("s").alias("value_sum"),
     )
+
+
+def product_row_sums(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``row_idx, value``: the row sums of ``left x right`` without forming it.
+
+    The right operand is first reduced to one sum per row, so the join pairs
+    each left cell with one value: (L R) 1 = L (R 1). A row is present exactly
+    when it is present in the product.
+    """
+    right_sums = right.groupBy(F.col("row_idx").alias("_j")).agg(F.sum("value").alias("_s"))
+    l = combine(left).select(F.col("row_idx").alias("_i"), F.col("col_idx").alias("_j"), F.col("value").alias("_a"))
+    return (
+        l.join(right_sums, "_j")
+        .groupBy(F.col("_i").alias("row_idx"))
+        .agg(F.sum(F.col("_a") * F.col("_s")).alias("value"))
+    )

@@ -220,6 +220,12 @@ def matrix_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def matrix_row_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Row sums of M x N (operands by file name), computed as M times N's row sums."""
+    m, n = _operands_by_file(spark, folder, None)
+    return ops.product_row_sums(m, n)
+
+
 def matrix_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Shape and quality summary of each operand."""
     return ops.matrix_stats(parse_matrix(_lines(spark, folder)))

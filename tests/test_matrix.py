@@ -127,3 +127,14 @@ def test_max_before_over_many_partitions(spark):
         assert got[t] == best
         if v is not None:
             best = v if best is None else max(best, v)
+
+
+def test_product_row_sums_equal_row_sums_of_product(spark):
+    cells = read_tagged_cells(lines_df(spark, SPARSE))
+    m, n = ops.select_matrix(cells, "M"), ops.select_matrix(cells, "N")
+    full = {}
+    for r in ops.multiply(m, n).collect():
+        full[r.row_idx] = full.get(r.row_idx, 0.0) + r.value
+    got = {r.row_idx: r.value for r in ops.product_row_sums(m, n).collect()}
+    assert got.keys() == full.keys()
+    assert all(abs(got[k] - full[k]) < 1e-12 for k in full)
