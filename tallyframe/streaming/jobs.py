@@ -36,10 +36,28 @@ def landed_rows(spark: SparkSession, landing: str, schema: StructType, files_per
     )
 
 
-def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
+def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str,
+           partitions: int | None = None) -> StreamingQuery:
+    """Start a ``foreachBatch`` query.
+
+    ``partitions`` sets the query's shuffle (and state-store) partitions. A
+    streaming query copies the session's settings when it starts and keeps
+    its state partition count in its checkpoint, so the setting is applied
+    only while starting and the session's own value is put back afterwards.
+    """
     writer = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
-    return writer.queryName(name).start() if name else writer.start()
+    if name:
+        writer = writer.queryName(name)
+    if partitions is None:
+        return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _quarantine_stream(rows: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -56,13 +74,15 @@ def _quarantine_stream(rows: DataFrame, out: str, checkpoint: str, available_now
 # Word counts ---------------------------------------------------------------
 
 def start_word_count(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                     name: str | None = None, compact_every: int = 10) -> StreamingQuery:
+                     name: str | None = None, compact_every: int = 10,
+                     partitions: int | None = None) -> StreamingQuery:
     """Running word counts: Spark's state store keeps the totals and each batch
     commits the words whose count changed (plus a full snapshot every
     ``compact_every`` batches)."""
     log = CommitLog(lines.sparkSession, out)
     write = keyed_writer(log, "counts", WORD_COUNTS, ["word"], ["occurrences"], compact_every)
-    return _start(text.word_count(lines), "update", exactly_once(log, write), checkpoint, available_now, name)
+    return _start(text.word_count(lines), "update", exactly_once(log, write), checkpoint, available_now, name,
+                  partitions)
 
 
 def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
@@ -73,7 +93,8 @@ def current_word_counts(spark: SparkSession, out: str) -> DataFrame:
 # Follower counts and summary -------------------------------------------------
 
 def start_follower_counts(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                          name: str | None = None, compact_every: int = 10) -> list[StreamingQuery]:
+                          name: str | None = None, compact_every: int = 10,
+                          partitions: int | None = None) -> list[StreamingQuery]:
     """Running follower counts, plus a second query that quarantines blank lines."""
     log = CommitLog(lines.sparkSession, out)
     write = keyed_writer(log, "counts", FOLLOWER_COUNTS, ["user_id"], ["followers"], compact_every)
@@ -81,7 +102,7 @@ def start_follower_counts(lines: DataFrame, out: str, checkpoint: str, available
     counts = graph.follower_counts(read_edges(lines))
     blank = edge_problems(lines).where(F.col("problem") == "blank")
     return [
-        _start(counts, "update", exactly_once(log, write), f"{checkpoint}/counts", available_now, name),
+        _start(counts, "update", exactly_once(log, write), f"{checkpoint}/counts", available_now, name, partitions),
         _quarantine_stream(blank, f"{out}/quarantine", f"{checkpoint}/quarantine", available_now),
     ]
 
@@ -98,7 +119,7 @@ SUMMARY_SCHEMA = (
 
 
 def start_follower_summary(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                           name: str | None = None) -> list[StreamingQuery]:
+                           name: str | None = None, partitions: int | None = None) -> list[StreamingQuery]:
     """Running graph summary: the counts are kept in Spark's state store and
     each batch summarises the whole counts table, then commits the summary
     and the four report lines."""
@@ -116,7 +137,8 @@ def start_follower_summary(lines: DataFrame, out: str, checkpoint: str, availabl
     counts = graph.follower_counts(read_edges(lines))
     blank = edge_problems(lines).where(F.col("problem") == "blank")
     return [
-        _start(counts, "complete", exactly_once(log, write), f"{checkpoint}/summary", available_now, name),
+        _start(counts, "complete", exactly_once(log, write), f"{checkpoint}/summary", available_now, name,
+               partitions),
         _quarantine_stream(blank, f"{out}/quarantine", f"{checkpoint}/quarantine", available_now),
     ]
 
