@@ -35,6 +35,8 @@ class Words:
     counts: np.ndarray  # words of each text
     hashes: np.ndarray  # uint64, one per word
     last: np.ndarray  # the last two bytes of each word as one number
+    starts: np.ndarray  # where each word starts in the texts' bytes
+    ends: np.ndarray
 
     @property
     def limits(self) -> np.ndarray:
@@ -88,28 +90,28 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
-def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split texts into words, with A-Z lower-cased; a null text has no words."""
-    data, limits = text_bytes(texts)
-    data = _LOWER[data]
-    n = len(data)
-    if not n:
-        empty = np.zeros(0, np.uint64)
-        return Words(np.zeros(len(texts), np.int64), empty, np.zeros(0, np.int64))
+def _edges(data: np.ndarray, limits: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end; a word never goes on into the next text."""
     inside = ~separators[data]
-    first = inside.copy()
+    first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
-    last = inside.copy()
     last[:-1] &= ~inside[1:]
-    borders = limits[1:-1]
-    borders = borders[(borders > 0) & (borders < n)]
+    borders = limits[(limits > 0) & (limits < len(data))]
     first[borders] = inside[borders]
     last[borders - 1] = inside[borders - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
+    """Split texts into words, with A-Z lower-cased; a null text has no words."""
+    data, limits = text_bytes(texts)
+    data = _LOWER[data]
+    n = len(data)
+    starts, ends = _edges(data, limits, separators)
     power, inverse = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     tail = data[ends - 1].astype(np.int64)
     tail += np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int64) << 8
-    return Words(np.diff(np.searchsorted(starts, limits)), hashes, tail)
+    return Words(np.diff(np.searchsorted(starts, limits)), hashes, tail, starts, ends)
