@@ -2,8 +2,8 @@
 
 A batch of texts is one run of UTF-8 bytes. Word limits and 64-bit word hashes
 are computed on that run at once, without a Python object per word. Work goes
-in slices of a few megabytes, so memory stays level however many rows a batch
-has; a single longer text is a slice of its own.
+in slices that fit a core's cache, so memory stays level however many rows a
+batch has; a single longer text is a slice of its own.
 """
 
 from __future__ import annotations
@@ -14,10 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
-
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+SLICE_BYTES = 256 << 10
 
 #: Words are runs of bytes other than the six ASCII white-space characters.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -92,7 +89,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
 
 def _edges(data: np.ndarray, limits: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where words start and end; a word never goes on into the next text."""
-    inside = ~separators[data]
+    inside = ~separators.take(data)
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -105,12 +102,14 @@ def _edges(data: np.ndarray, limits: np.ndarray, separators: np.ndarray) -> tupl
 def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
     """Split texts into words, with A-Z lower-cased; a null text has no words."""
     data, limits = text_bytes(texts)
-    data = _LOWER[data]
+    data = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))  # A-Z to a-z
     n = len(data)
     starts, ends = _edges(data, limits, separators)
     power, inverse = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:n], out=sums[1:])
+    np.add(data, np.uint64(1), out=sums[1:])
+    sums[1:] *= power[:n]
+    np.cumsum(sums, out=sums)
     hashes = mix((sums[ends] - sums[starts]) * inverse[starts])
     tail = data[ends - 1].astype(np.int64)
     tail += np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int64) << 8
