@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.llm.spanning import spanning_links
 from tallyframe.llm.textarrays import mix, slices, words
 from tallyframe.operators.components import connected_components
 from tallyframe.plans.common import store
@@ -137,19 +138,7 @@ def links_within(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     shared = common.astype(np.int64)
     linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
     linked &= sizes[:, None] > 0
-    left, right = [], []
-    waiting = np.ones(n, bool)
-    while waiting.any():
-        front = [int(np.flatnonzero(waiting)[0])]
-        waiting[front[0]] = False
-        while front:
-            here = front.pop()
-            new = np.flatnonzero(linked[here] & waiting)
-            waiting[new] = False
-            left += [here] * len(new)
-            right += new.tolist()
-            front += new.tolist()
-    return np.array(left, np.int64), np.array(right, np.int64)
+    return spanning_links(linked)
 
 
 def _verify(percent: int, size: int):
