@@ -15,8 +15,6 @@ from tallyframe.operators.components import connected_components
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
 
-#: Filters that each vector passes.
-FILTERS = 32
 #: Vectors that a filter holds on average, and those compared at once.
 FILTER_ROWS = 256
 BLOCK = 2048
@@ -24,13 +22,18 @@ BLOCK = 2048
 PART_CODES = 4096
 
 
-def plan_filters(rows: int) -> tuple[int, int]:
-    """Parts of the code and codes of each part: filters grow with the table and stay equally full."""
-    filters = max(4 * FILTERS, rows * FILTERS / FILTER_ROWS)
+def plan_filters(rows: int) -> tuple[int, int, int]:
+    """Parts of the code, codes of each part, and the filters that each vector passes.
+
+    Filters grow in number with the table and stay equally full. Their caps get
+    narrower, so a vector passes a few more for each tenfold of rows.
+    """
+    passes = math.ceil(7 * math.log10(max(rows, 1000)))
+    filters = max(4 * passes, rows * passes / FILTER_ROWS)
     parts = 2
     while filters ** (1 / parts) > PART_CODES:
         parts += 1
-    return parts, math.ceil(filters ** (1 / parts))
+    return parts, math.ceil(filters ** (1 / parts)), passes
 
 
 class CapFilters:
@@ -44,7 +47,7 @@ class CapFilters:
     first parts among the best choices of first parts.
     """
 
-    def __init__(self, dims: int, parts: int, codes: int, passes: int = FILTERS, seed: int = 7) -> None:
+    def __init__(self, dims: int, parts: int, codes: int, passes: int, seed: int = 7) -> None:
         make = np.random.default_rng([seed, dims])
         width = -(-dims // parts)
         spin, _ = np.linalg.qr(make.standard_normal((width * parts, width * parts)))
@@ -63,7 +66,7 @@ class CapFilters:
             total = (total[:, :, None] + scores[:, None, :]).reshape(len(vectors), -1)
             name = (name[:, :, None] * codes + code[:, None, :]).reshape(len(vectors), -1)
             total, name = self._best(total, name)
-        return np.sort(name, axis=1)
+        return np.sort((name % (1 << 31)).astype(np.int32), axis=1)
 
     def _best(self, scores: np.ndarray, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         names = np.broadcast_to(names, scores.shape)
@@ -80,7 +83,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _find_filters(parts: int, codes: int):
+def _find_filters(parts: int, codes: int, passes: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         made: dict[int, CapFilters] = {}
         for whole in frames:
@@ -91,11 +94,11 @@ def _find_filters(parts: int, codes: int):
                 for dims in np.unique(lengths):
                     own = np.flatnonzero(lengths == dims)
                     if dims not in made:
-                        made[dims] = CapFilters(int(dims), parts, codes)
-                    names = made[dims].passed(_unit(frame["vector"].to_numpy()[own])) * 65536 + dims % 65536
+                        made[dims] = CapFilters(int(dims), parts, codes, passes)
+                    names = made[dims].passed(_unit(frame["vector"].to_numpy()[own]))
                     for i, row in zip(own, names, strict=True):
                         found[i] = row
-                yield frame.assign(filters=found)
+                yield frame.assign(dims=lengths, filters=found)
 
     return run
 
@@ -112,7 +115,7 @@ def _compare(similarity: float):
         vectors = _unit(group["vector"].to_numpy())
         linked = vectors @ vectors.T >= similarity
         np.fill_diagonal(linked, False)
-        if key[1] != key[2]:
+        if key[2] != key[3]:
             linked &= group["own"].to_numpy()[:, None] != group["own"].to_numpy()[None, :]
         some = np.flatnonzero(linked.any(axis=1))
         if not len(some):
@@ -165,18 +168,22 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     )
     good = rows.where(usable & F.col("vec_id").isNotNull())
     classes = good.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
-    parts, codes = plan_filters(rows.count())
     kind = dict(rows.dtypes)["vector"]
     found = store(
         classes.select("id", "copies", "vector").mapInPandas(
-            _find_filters(parts, codes), f"id bigint, copies bigint, vector {kind}, filters array<bigint>"
+            _find_filters(*plan_filters(rows.count())), f"id bigint, copies bigint, vector {kind}, dims int, filters array<int>"
         ),
         f"{work}/filters",
     )
     dealt = found.withColumn("filter", F.explode("filters"))
-    sizes = dealt.groupBy("filter").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"), F.count(F.lit(1)).alias("m"))
+    sizes = (
+        dealt.groupBy("filter", "dims")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1")
+        .select("filter", "dims", F.ceil(F.col("rows") / BLOCK).cast("int").alias("blocks"))
+    )
     blocks = (
-        dealt.join(sizes.where("m > 1").drop("m"), "filter")
+        dealt.join(sizes, ["filter", "dims"])
         .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("i", F.least("own", "other"))
@@ -184,7 +191,7 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
         .drop("other", "blocks")
     )
     links = store(
-        blocks.groupBy("filter", "i", "j").applyInPandas(_compare(similarity), "id bigint, other bigint, n bigint"),
+        blocks.groupBy("filter", "dims", "i", "j").applyInPandas(_compare(similarity), "id bigint, other bigint, n bigint"),
         f"{work}/links",
     )
     counts = links.groupBy("id").agg(F.sum("n").alias("n"))
