@@ -72,8 +72,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[limits[0] : limits[-1]], limits - limits[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches into runs of rows with at most ``SLICE_BYTES`` of text, or one row."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into runs of rows with at most ``size`` bytes of text, or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -81,7 +83,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         _, limits = text_bytes(texts)
         at = 0
         while at < batch.num_rows:
-            end = int(np.searchsorted(limits, limits[at] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(limits, limits[at] + size, side="right")) - 1
             end = min(max(end, at + 1), batch.num_rows)
             yield batch.slice(at, end - at)
             at = end
@@ -99,10 +101,11 @@ def _edges(data: np.ndarray, limits: np.ndarray, separators: np.ndarray) -> tupl
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
-def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE) -> Words:
-    """Split texts into words, with A-Z lower-cased; a null text has no words."""
+def words(texts: pa.Array, separators: np.ndarray = WHITE_SPACE, lower: bool = True) -> Words:
+    """Split texts into words; a null text has none. Hashes ignore the case of A-Z if ``lower`` is set."""
     data, limits = text_bytes(texts)
-    data = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))  # A-Z to a-z
+    if lower:
+        data = data + ((data - np.uint8(65) < 26).view(np.uint8) << np.uint8(5))  # A-Z to a-z
     n = len(data)
     starts, ends = _edges(data, limits, separators)
     power, inverse = _powers(n)
