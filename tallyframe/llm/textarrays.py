@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 256 << 10
+#: The largest slice that callers ask for; hash powers up to this length are kept.
+MOST_BYTES = 2 << 20
 
 #: Words are runs of bytes other than the six ASCII white-space characters.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -51,13 +53,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2**64."""
     if not _POWERS or len(_POWERS[0]) < n:
-        size = max(n, SLICE_BYTES * 2)
+        size = max(n, MOST_BYTES)
         made = []
         for factor in (_BASE, pow(_BASE, -1, 1 << 64)):
             steps = np.full(size, factor, dtype=np.uint64)
             steps[0] = 1
             made.append(np.multiply.accumulate(steps))
-        if n > SLICE_BYTES * 2:
+        if n > MOST_BYTES:
             return made[0], made[1]
         _POWERS[:] = made
     return _POWERS[0], _POWERS[1]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +17,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.textarrays import slices, text_bytes, words
+from tallyframe.llm.textarrays import MOST_BYTES, slices, text_bytes, words
 from tallyframe.plans.common import store
 
 #: Ids after which a task starts its next file (a document is never divided).
-FILE_IDS = 8_000_000
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+FILE_IDS = 4_000_000
+#: Words whose ids a Python worker remembers, from task to task.
+KNOWN_WORDS = 3_000_000
 #: Bits between two entries of a rank directory.
 RANK_BITS = 512
 MAGIC = b"idlevels"
@@ -42,7 +44,8 @@ class WordTokenizer:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[int, int] = {}
+        self.hashes = np.zeros(0, np.uint64)  # of known words, sorted
+        self.slots = np.zeros(0, np.int64)
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
@@ -52,7 +55,11 @@ class WordTokenizer:
         if len(self.slots) > KNOWN_WORDS:
             self._forget()
         each, first, places = np.unique(found.hashes, return_index=True, return_inverse=True)
-        slots = np.fromiter((self.slots.get(h, -1) for h in each.tolist()), np.int64, len(each))
+        at = np.searchsorted(self.hashes, each)
+        slots = np.full(len(each), -1)
+        if len(self.hashes):
+            near = np.minimum(at, len(self.hashes) - 1)
+            slots = np.where(self.hashes[near] == each, self.slots[near], -1)
         new = np.flatnonzero(slots < 0)
         if len(new):
             data = text_bytes(texts)[0].tobytes()
@@ -60,7 +67,8 @@ class WordTokenizer:
             made = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
             made = [e.ids for e in made]
             slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
-            self.slots.update(zip(each[new].tolist(), slots[new].tolist(), strict=True))
+            self.hashes = np.insert(self.hashes, at[new], each[new])
+            self.slots = np.insert(self.slots, at[new], slots[new])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in made])])
             self.ids = np.concatenate([self.ids, np.array([i for ids in made for i in ids], np.uint32)])
         slots = slots[places]
@@ -70,6 +78,16 @@ class WordTokenizer:
         return np.diff(ends[found.limits]), self.ids[at]
 
 
+@cache
+def _tokenizer(path: str) -> WordTokenizer:
+    """One for each Python worker, which goes on to further tasks with the words it knows.
+
+    The worker has one core, so the tokenizer must not start threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(path)
+
+
 def pack_ids(ids: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Split ids into levels of one byte each.
 
@@ -154,7 +172,7 @@ def _folder(path: str) -> tuple[fs.FileSystem, str]:
 
 def _write_files(folder: str, tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = _tokenizer(tokenizer)
         system, root = _folder(folder)
         system.create_dir(root, recursive=True)
         part, number = TaskContext.get().partitionId(), 0
@@ -168,7 +186,7 @@ def _write_files(folder: str, tokenizer: str, end_id: int):
             waiting.clear()
             return pa.RecordBatch.from_pylist([{"part": part, "number": number, "name": name, "n_ids": len(ids)}])
 
-        for batch in slices(batches, size=4 << 20):
+        for batch in slices(batches, size=MOST_BYTES):
             counts, ids = encoder.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(counts), end_id)
             waiting.append((batch.column("doc_id").to_numpy(zero_copy_only=False), counts + 1, ids.astype(np.uint32)))
