@@ -56,15 +56,20 @@ class GatedModel:
         new = np.tanh(fresh[:, 2 * HIDDEN :] + reset * back[:, 2 * HIDDEN :])
         return new + keep * (state - new), keep, reset, new, back[:, 2 * HIDDEN :]
 
-    def train(self, text: np.ndarray, passes: int = 2, rate: float = 4e-3) -> None:
-        """Fit by truncated back-propagation on symbols of whole documents, each closed by symbol 0."""
+    def train(self, text: np.ndarray, rate: float = 4e-3) -> None:
+        """Fit by truncated back-propagation on symbols of whole documents, each closed by symbol 0.
+
+        The text is read twice, and a short one more often, up to ten times.
+        """
         steps = len(text) // STREAMS
         if steps < 2:
             return
         streams = text[: steps * STREAMS].reshape(STREAMS, steps).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        done, total = 0, passes * -(-(steps - 1) // WINDOW)
+        windows = -(-(steps - 1) // WINDOW)
+        passes = min(10, max(2, 400 // windows))
+        done, total = 0, passes * windows
         for _ in range(passes):
             state = np.zeros((STREAMS, HIDDEN), np.float32)
             for at in range(0, steps - 1, WINDOW):

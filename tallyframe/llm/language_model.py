@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.gru import GatedModel
 from tallyframe.llm.prefix import random_key
-from tallyframe.llm.textarrays import Words, mix, slices, words
+from tallyframe.llm.textarrays import MOST_BYTES, Words, mix, slices, words
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
 
@@ -40,7 +40,7 @@ def _with_ends(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=4 << 20):
+    for batch in slices(batches, size=MOST_BYTES):
         hashes, endings, _ = _with_ends(words(batch.column("text")))
         each, first, n = np.unique(hashes, return_index=True, return_counts=True)
         columns = [pa.array(each.view(np.int64)), pa.array(endings[first]), pa.array(n.astype(np.int64))]
@@ -70,6 +70,18 @@ class LanguageModel:
         return hashes, symbols, np.where(known, self.common_counts[at], -1), endings, lengths
 
 
+def _least_common(counts: DataFrame) -> int:
+    """The count from which on at most ``COMMON_WORDS`` words are as frequent."""
+    words_with = counts.groupBy("n").agg(F.count(F.lit(1)).alias("words"))
+    least, held = 2**62, 0
+    for n, size in words_with.orderBy(F.desc("n")).limit(COMMON_WORDS).collect():
+        held += size
+        if held > COMMON_WORDS:
+            break
+        least = n
+    return least
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count all words of ``docs`` (``doc_id, text``) and train the network on a sample.
 
@@ -82,7 +94,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     counts = store(counted.groupBy("word").agg(F.min("ending").alias("ending"), F.sum("n").alias("n")), f"{work}/counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     end = np.array([END]).view(np.int64)[0]
-    top = counts.orderBy(F.col("word") != int(end), F.desc("n"), "word").limit(COMMON_WORDS).toPandas()
+    top = counts.where((F.col("n") >= _least_common(counts)) | (F.col("word") == int(end))).toPandas()
+    top = top.assign(first=top["word"] == end).sort_values(["first", "n", "word"], ascending=[False, False, True])
     n, endings = top["n"].to_numpy(np.int64), top["ending"].to_numpy(np.int64)
     sums = np.full(ENDINGS, 0.5)
     for ending, part in counts.groupBy("ending").agg(F.sum(F.col("n") + 0.5)).collect():
