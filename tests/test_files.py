@@ -31,7 +31,7 @@ def test_word_count_files(spark, scratch):
     put(f"{scratch}/in", "a.txt", ["Ceci est un test.", "Un TEST, un seul!"])
     put(f"{scratch}/in", "b.txt", ["  ", "zèbre Zèbre"], end="\r\n")
     counts = text.word_count(read_line_table(spark, f"{scratch}/in"))
-    write_keyed(counts.orderBy("word"), f"{scratch}/out", ["word"], "occurrences", single_file=True)
+    write_keyed(counts, f"{scratch}/out", ["word"], "occurrences", single_file=True)
     assert single_part(f"{scratch}/out") == "ceci\t1\nest\t1\nseul\t1\ntest\t2\nun\t3\nzèbre\t2\n"
 
 
@@ -49,18 +49,18 @@ def test_follower_files(spark, scratch):
 
 
 def test_matrix_files(spark, scratch):
-    m = [[1, 2], [0, 5], [3, 2]]
-    n = [[0, 2, 3, 5], [1, 0, 6, 3]]
+    m = [[4, -1], [2, 6], [7, 3]]
+    n = [[3, 9, 1, -2], [-1, 8, 5, 4]]
     put(f"{scratch}/in", "M.txt", [f"M|{i+1}|{j+1}|{v}" for i, r in enumerate(m) for j, v in enumerate(r)])
     put(f"{scratch}/in", "N.txt", [f"N|{i+1}|{j+1}|{v}" for i, r in enumerate(n) for j, v in enumerate(r)])
     cells = read_matrix_files(spark, f"{scratch}/in")
     product = matrix.multiply(matrix.operand(cells, "M"), matrix.operand(cells, "N"))
     write_matrix_text(product, f"{scratch}/out", numeric=True)
     text_out = single_part(f"{scratch}/out").splitlines()
-    assert text_out[0] == "1,1\t2" and len(text_out) == 12
+    assert text_out[0] == "1,1\t13" and len(text_out) == 12
     assert text_out == [f"{i+1},{k+1}\t{sum(m[i][j] * n[j][k] for j in range(2))}" for i in range(3) for k in range(4)]
     tagged = read_tagged_cell_files(spark, f"{scratch}/in")
     by_tag = matrix.multiply(matrix.select_matrix(tagged, "M"), matrix.select_matrix(tagged, "N"))
     write_matrix_text(by_tag, f"{scratch}/out2", numeric=False, pad=True)
-    assert single_part(f"{scratch}/out2").splitlines()[0] == "1,1\t 2"
+    assert single_part(f"{scratch}/out2").splitlines()[0] == "1,1\t 13"
     assert by_tag.where(F.col("value") == 0).count() == 1

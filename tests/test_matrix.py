@@ -21,13 +21,13 @@ def tagged_product(spark, lines):
 
 
 def test_sample_product_keeps_zero_cell(spark):
-    m = [[1, 2], [0, 5], [3, 2]]
-    n = [[0, 2, 3, 5], [1, 0, 6, 3]]
+    m = [[4, -1], [2, 6], [7, 3]]
+    n = [[3, 9, 1, -2], [-1, 8, 5, 4]]
     lines = [f"M|{i+1}|{j+1}|{v}" for i, r in enumerate(m) for j, v in enumerate(r)]
     lines += [f"N|{i+1}|{j+1}|{v}" for i, r in enumerate(n) for j, v in enumerate(r)]
     got = {(int(r.row_idx), int(r.col_idx)): r.value for r in tagged_product(spark, lines).collect()}
     want = {(i + 1, k + 1): sum(m[i][j] * n[j][k] for j in range(2)) for i in range(3) for k in range(4)}
-    assert got == want and got[(2, 2)] == 0
+    assert got == want and got[(2, 1)] == 0
 
 
 def test_sparse_case_values_and_orders(spark):

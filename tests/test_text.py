@@ -36,10 +36,10 @@ def test_null_text_gives_no_word(spark):
     assert text.tokenize(df).count() == 0
 
 
-# Two small files (text made up for the test).
+# Two small files, made up for the test.
 SAMPLE = {
-    "file2.txt": ["Hello World Bye World"],
-    "file3.txt": ["Hello Spark Goodbye Spark"],
+    "harbour.txt": ["Seven gulls watch the harbour,", "the harbour sleeps."],
+    "market.txt": ["The market opens at seven"],
 }
 
 
@@ -49,7 +49,10 @@ def test_two_short_files(spark):
         part = lines_df(spark, lines, name)
         df = part if df is None else df.unionByName(part)
     got = sorted((r.word, r.occurrences) for r in text.word_count(df).collect())
-    assert got == [("bye", 1), ("goodbye", 1), ("hello", 2), ("spark", 2), ("world", 2)]
+    assert got == [
+        ("at", 1), ("gulls", 1), ("harbour", 2), ("market", 1), ("opens", 1),
+        ("seven", 2), ("sleeps", 1), ("the", 3), ("watch", 1),
+    ]
 
 
 def test_word_count_matches_python_and_laws(spark):
