@@ -23,7 +23,7 @@ def jobs() -> dict:
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "folder"):
+                if code is not None and code.co_varnames[: code.co_argcount - len(fn.__defaults__ or ())] == ("spark", "folder"):
                     out[name] = fn
     return out
 

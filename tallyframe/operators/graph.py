@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.components import connected_components
+
 SUMMARY_COLUMNS = (
     "total_relationships",
     "total_users",
@@ -38,6 +40,21 @@ def following_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Each user with the smallest user of their group, by code point, and the group's size.
+
+    A user without a link to another user is a group of one.
+    """
+    groups = connected_components(edges, "friend", "follower").checkpoint()
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    named = groups.join(sizes, "component").select(
+        F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size"
+    )
+    users = user_degrees(edges).select("user_id")
+    alone = users.join(named, "user_id", "left_anti")
+    return named.unionByName(alone.select("user_id", F.col("user_id").alias("group_id"), F.lit(1).cast("bigint").alias("group_size")))
+
+
 def user_degrees(edges: DataFrame) -> DataFrame:
     """``user_id, followers, following`` for every user seen in either field.
 
@@ -306,6 +323,8 @@ def pagerank(
             extrapolated, last_delta = True, None
             continue
         extrapolated, last_delta = False, delta
+    else:
+        raise RuntimeError(f"ranks still change by {delta:.1g} after {max_iter} steps")
     ranks = x.unionByName(others.select("user_id", F.lit(b).alias("x")))
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("user_id", (F.col("x") / F.lit(total)).alias("rank"))

@@ -21,7 +21,7 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     ordered by word (code-point order); returns the file read back."""
     out = run_dir(spark, "word_count")
     counts = text.word_count(_lines(spark, folder))
-    write_keyed(counts.orderBy("word"), f"{out}/word_count", ["word"], "occurrences", single_file=True)
+    write_keyed(counts, f"{out}/word_count", ["word"], "occurrences", single_file=True)
     return read_counts_text(spark, f"{out}/word_count", "word", "occurrences")
 
 

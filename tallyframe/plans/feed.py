@@ -42,7 +42,7 @@ def merge_events(spark: SparkSession, batch: DataFrame, target_path: str, bucket
         "bucket", F.pmod(F.xxhash64("follow_id"), F.lit(buckets)).cast("int")
     )
     if path_exists(spark, target_path):
-        target = spark.read.parquet(target_path)
+        target = spark.read.schema(rows.schema).parquet(target_path)
         fresh = ops.new_events(rows, target)
     else:
         fresh = rows.dropDuplicates(["follow_id"])
@@ -78,4 +78,4 @@ def feed_merge_edges(spark: SparkSession, folder: str, batches: int = 4) -> Data
                 cond = cond & (t < F.lit(lo + (b + 1) * step))
             merge_events(spark, feed.where(cond), target)
         merge_events(spark, feed, target)
-    return spark.read.parquet(target).select(*EDGE_TABLE_COLUMNS)
+    return spark.read.schema(feed.select(*EDGE_TABLE_COLUMNS).schema).parquet(target).select(*EDGE_TABLE_COLUMNS)

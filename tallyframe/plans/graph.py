@@ -41,7 +41,7 @@ def _counts(lines: DataFrame) -> DataFrame:
 def write_report(summary: DataFrame, path: str) -> DataFrame:
     """Write the four report lines, in order, as one text file; returns them."""
     report = graph.follower_report(summary)
-    write_lines(report.orderBy("line_no"), path, single_file=True)
+    write_lines(report, path, single_file=True, order_by=[F.col("line_no")])
     return report
 
 
@@ -121,6 +121,11 @@ def user_degrees(spark: SparkSession, folder: str) -> DataFrame:
     return graph.user_degrees(parse_edges(_lines(spark, folder)))
 
 
+def connected_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Users linked by follows, directly or through others: ``user_id, group_id, group_size``."""
+    return graph.connected_groups(parse_edges(_lines(spark, folder)))
+
+
 def top_followed_users(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The ``k`` most followed users with their ranks."""
     return graph.top_users(_counts(_lines(spark, folder)), k)

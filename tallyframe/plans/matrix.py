@@ -44,8 +44,8 @@ def matrix_lines(cells: DataFrame, pad: bool = False) -> DataFrame:
 def write_matrix_text(cells: DataFrame, path: str, numeric: bool = True, pad: bool = False) -> None:
     """Write cells as one text file ordered row-major (numeric or text order)."""
     cast = "bigint" if numeric else "string"
-    ordered = matrix_lines(cells, pad).orderBy(F.col("row_idx").cast(cast), F.col("col_idx").cast(cast))
-    write_lines(ordered, path, single_file=True)
+    order = [F.col("row_idx").cast(cast), F.col("col_idx").cast(cast)]
+    write_lines(matrix_lines(cells, pad), path, single_file=True, order_by=order)
 
 
 def _operands_by_file(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
@@ -203,7 +203,7 @@ def write_matrix(spark: SparkSession, folder: str) -> DataFrame:
     product = store(_product_by_file(spark, folder), f"{out}/product")
     numbered = with_positions(matrix_lines(product), [F.col("row_idx"), F.col("col_idx")], "line_no")
     stored = store(numbered.select("line_no", "line"), f"{out}/lines")
-    write_lines(stored.orderBy("line_no"), f"{out}/text", single_file=True)
+    write_lines(stored, f"{out}/text", single_file=True, order_by=[F.col("line_no")])
     return stored
 
 

@@ -56,17 +56,29 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it already exists."""
+    """Create a small UTF-8 file, whole or not at all; fails if it already exists.
+
+    The text is written under another name first. An empty file, left by a
+    process that stopped while creating it, does not count and is replaced.
+    """
     fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, False)
+    if read_marker(spark, path) is not None:
+        raise FileExistsError(path)
+    _, parent = _fs_and_path(spark, str(jpath.getParent()))
+    _, draft = _fs_and_path(spark, f"{parent}/.{jpath.getName()}-{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.exists(jpath) and fs.getFileStatus(jpath).getLen() == 0:
+        fs.delete(jpath, False)
+    if not fs.rename(draft, jpath):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    """Read a small UTF-8 file, or None when it does not exist."""
+    """Read a small UTF-8 file, or None when it does not exist or is empty."""
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
         return None
@@ -76,7 +88,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     finally:
         stream.close()
-    return bytes(data).decode("utf-8")
+    return bytes(data).decode("utf-8") or None
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -81,12 +81,19 @@ def file_operand(file_name: str = "file_name"):
     return F.when(base == "M.txt", F.lit("M")).when(base == "N.txt", F.lit("N"))
 
 
+def _index(text: str):
+    """Digits as a number; null for other text."""
+    too_large = F.raise_error(F.concat(F.lit("matrix index too large: "), F.col(text))).cast("bigint")
+    return F.when(is_digit_text(text), F.coalesce(F.col(text).try_cast("bigint"), too_large))
+
+
 def read_matrix(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Valid cells of the M.txt and N.txt files with integer indices.
 
     Returns ``line_id, operand, row_idx, col_idx, value``; the operand comes
     from the file name and the tag field is ignored. Leading zeros of indices
-    are ignored (``007`` is 7); repeated coordinates and zeros are kept.
+    are ignored (``007`` is 7); repeated coordinates and zeros are kept. An
+    index too large for a BIGINT fails the job, so no valid line is lost.
     With ``strict`` an invalid line fails the job.
     """
     return (
@@ -95,11 +102,10 @@ def read_matrix(lines: DataFrame, strict: bool = False) -> DataFrame:
         .select(
             "line_id",
             F.col("_operand").alias("operand"),
-            F.col("row_text").try_cast("bigint").alias("row_idx"),
-            F.col("col_text").try_cast("bigint").alias("col_idx"),
+            _index("row_text").alias("row_idx"),
+            _index("col_text").alias("col_idx"),
             "value",
         )
-        .where(F.col("row_idx").isNotNull() & F.col("col_idx").isNotNull())
     )
 
 

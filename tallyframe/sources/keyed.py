@@ -111,12 +111,16 @@ def write_keyed(
     replace: bool = False,
     pad: bool = False,
 ) -> None:
-    """Write ``key<TAB>value`` lines; composite keys are joined with commas."""
+    """Write ``key<TAB>value`` lines; composite keys are joined with commas.
+
+    A single file is in the order of the keys.
+    """
     write_lines(
-        df.select(keyed_line(keys, value, pad).alias("line")),
+        df.withColumn("line", keyed_line(keys, value, pad)),
         path,
         single_file=single_file,
         replace=replace,
+        order_by=[F.col(k) for k in keys] if single_file else (),
     )
 
 

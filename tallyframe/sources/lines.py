@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.session import path_exists, qualified
@@ -11,20 +13,9 @@ from tallyframe.session import path_exists, qualified
 _WRITTEN_HERE: set[str] = set()
 
 
-def load_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
-    """Read the Parquet table ``name`` stored in ``folder``.
-
-    A large table stored as a few row groups scans in a few tasks. With
-    ``spread`` the rows are hashed on the first column over the cluster's
-    cores when the scan has fewer splits than cores; on inputs with many
-    splits this is a no-op.
-    """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, F.col(df.columns[0]))
-    return df
+def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read the Parquet table ``name`` stored in ``folder``."""
+    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -37,7 +28,7 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     raw = spark.read.option("lineSep", "\n").text(paths)
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
 
 
@@ -63,18 +54,21 @@ def write_lines(
     column: str = "line",
     single_file: bool = False,
     replace: bool = False,
+    order_by: Sequence[Column] = (),
 ) -> None:
     """Write one text line per row of ``column`` as UTF-8, without quoting.
 
-    With ``single_file`` the output is one part file, keeping the row order of
-    ``df``. An existing destination is refused unless ``replace`` is set and it
+    With ``single_file`` the output is one part file, with its lines in the order
+    of the ``order_by`` columns; the task that writes it sorts them. An existing destination is refused unless ``replace`` is set and it
     was written earlier by this process; a destination holding the input of
     ``df`` is always refused.
     """
     target = _check_destination(df, path, replace)
-    out = df.select(F.col(column).cast("string").alias("value"))
     if single_file:
-        out = out.coalesce(1)
+        df = df.repartition(1)
+    if order_by:
+        df = df.sortWithinPartitions(*order_by)
+    out = df.select(F.col(column).cast("string").alias("value"))
     out.write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path)
     _WRITTEN_HERE.add(target)
 

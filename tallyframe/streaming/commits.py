@@ -47,8 +47,9 @@ class CommitLog:
         return sorted(out, key=lambda r: r["batch_id"])
 
     def last(self) -> dict | None:
-        done = self.committed()
-        return done[-1] if done else None
+        names = [n for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit()]
+        found = (self.info(int(name)) for name in sorted(names, reverse=True))
+        return next((info for info in found if info is not None), None)
 
     def new_attempt(self, batch_id: int) -> str:
         return f"{self.root}/data/batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}"

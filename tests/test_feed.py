@@ -65,3 +65,11 @@ def test_merge_is_idempotent(spark):
     assert first.count() == len({r[0] for r in rows})
     assert feed.new_events(df, first).count() == 0
     assert first.where(F.col("follow_id") == rows[0][0]).first().friend == rows[0][1]
+
+
+def test_merging_an_empty_feed_gives_an_empty_table(spark, scratch):
+    from tallyframe.plans.feed import feed_merge_edges
+
+    schema = "follow_id bigint, friend string, follower string, followed_at timestamp, received_at timestamp"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/follows.parquet")
+    assert feed_merge_edges(spark, scratch).count() == 0

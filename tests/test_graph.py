@@ -121,3 +121,12 @@ def test_histogram_and_top(spark):
     counts = graph.follower_counts(edges)
     assert sorted(tuple(r) for r in graph.count_histogram(counts).collect()) == [(1, 2), (2, 1), (3, 2)]
     assert [tuple(r) for r in graph.top_users(counts, 2).collect()] == [(1, "10", 3), (2, "9", 3)]
+
+
+def test_connected_groups_follow_chains(spark):
+    lines = ["9 10", "10 2", "a b", "b b", "7", "c c", "2 9", "", "x1 a", "30 31 # note"]
+    lines += [f"n{i:03d} n{i + 1:03d}" for i in range(40)]
+    found = {r.user_id: (r.group_id, r.group_size) for r in graph.connected_groups(read_edges(lines_df(spark, lines))).collect()}
+    want = {u: ("10", 3) for u in ("9", "10", "2")} | {u: ("a", 3) for u in ("a", "b", "x1")}
+    want |= {"7": ("7", 1), "c": ("c", 1), "30": ("30", 2), "31": ("30", 2)} | {f"n{i:03d}": ("n000", 41) for i in range(41)}
+    assert found == want

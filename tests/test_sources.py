@@ -5,6 +5,7 @@ from conftest import lines_df
 from pyspark.sql import functions as F
 
 from tallyframe.operators import graph
+from tallyframe.sources.cells import cell_problems, read_matrix
 from tallyframe.sources.edges import read_edges
 from tallyframe.sources.keyed import parse_saved_counts, read_counts_text, read_keyed, write_keyed
 from tallyframe.sources.lines import read_lines, write_lines
@@ -54,3 +55,35 @@ def test_saved_line_rules(spark):
         assert parsed[bad][0] is False
     keyed = read_keyed(lines_df(spark, ["3,4\t 1.0", "3\t1"]).withColumn("job", F.lit("partial_products")))
     assert sorted((r.key_1, r.key_2 or "", r.value) for r in keyed.collect()) == [("3", "", "1"), ("3", "4", "1.0")]
+
+
+def test_record_is_whole_or_absent(spark, scratch):
+    from tallyframe.session import read_marker, write_marker
+
+    path = os.path.join(scratch, "_COMPLETE")
+    open(path, "w").close()  # as a process leaves it that stops while creating the file
+    assert read_marker(spark, path) is None
+    write_marker(spark, path, "attempt-1")
+    assert read_marker(spark, path) == "attempt-1"
+    with pytest.raises(FileExistsError):
+        write_marker(spark, path, "attempt-2")
+
+
+def test_single_file_is_sorted_by_its_own_task(spark, scratch):
+    df = spark.range(1000).selectExpr("id", "cast(id as string) line").repartition(7)
+    write_lines(df, f"{scratch}/out", single_file=True, order_by=[F.col("id")])
+    assert [r.line for r in read_lines(spark, f"{scratch}/out").collect()] == [str(i) for i in range(1000)]
+
+
+def test_no_valid_cell_line_is_lost(spark):
+    lines = ["M|1|2|3", "M|1\r|2|3", "M|007|2|3", "M|x|2|3"]
+    df = lines_df(spark, lines, "M.txt")
+    assert read_matrix(df).count() + cell_problems(df).count() == len(lines)
+    assert cell_problems(df).count() == 2
+    with pytest.raises(Exception, match="too large"):
+        read_matrix(lines_df(spark, ["M|99999999999999999999|2|3"], "M.txt")).collect()
+
+
+def test_only_one_trailing_carriage_return_goes(spark, scratch):
+    write_lines(lines_df(spark, ["x\r\r", "y\r ", "z\r"]), f"{scratch}/out")
+    assert sorted(r.line for r in read_lines(spark, f"{scratch}/out").collect()) == ["x\r", "y\r ", "z"]
