@@ -44,8 +44,8 @@ def render_double(c: Column | str) -> Column:
     Whole values (``-0.0`` included) print as integers without a point or an
     exponent. Other values print as the shortest decimal that reads back as
     the same double: plainly when the magnitude is at least 1e-4, otherwise as
-    a mantissa, ``e-`` and a two-digit exponent (``1e-05``). NaN and infinity
-    fail the job.
+    a mantissa, ``e-`` and a two-digit exponent (``1e-05``). A few powers of two,
+    2^-77 for one, get one digit more than they need. NaN and infinity fail the job.
     """
     v = _col(c)
     whole = F.coalesce(
@@ -54,14 +54,19 @@ def render_double(c: Column | str) -> Column:
         F.format_string("%.0f", v),
     )
 
+    # The JVM prints some values with 17 digits although 16 read back as the same double.
+    java = v.cast("string")
+    digits = F.regexp_replace(F.regexp_replace(java, "E.*", ""), r"^-?[0.]+|[-.]", "")
+    shorter = F.format_string("%.15e", v)
+    text = F.when((F.length(digits) > 16) & (shorter.try_cast("double") == v), shorter).otherwise(java)
+
     def plain(precision: str) -> Column:
-        return F.regexp_replace(v.try_cast(precision).cast("string"), r"0+$", "")
+        return F.regexp_replace(text.try_cast(precision).cast("string"), r"0+$", "")
 
     fraction = F.when(F.abs(v) < 1, plain("decimal(38,30)")).otherwise(plain("decimal(38,20)"))
     # The JVM prints small values as "1.5E-5"; Python as "1.5e-05".
-    java = v.cast("string")
-    mantissa = F.regexp_replace(F.regexp_extract(java, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(java, r"E(-?)([0-9]+)$", 2)
+    mantissa = F.regexp_replace(F.regexp_extract(text, r"^(-?[0-9.]+)[Ee]", 1), r"\.?0+$", "")
+    exponent = F.regexp_extract(text, r"[Ee]-?0*([0-9]+)$", 1)
     # At least two exponent digits; lpad alone would cut a longer exponent.
     exponent = F.when(F.length(exponent) < 2, F.lpad(exponent, 2, "0")).otherwise(exponent)
     small = F.concat(mantissa, F.lit("e-"), exponent)

@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Cells of one inner index that are paired in one piece, from each operand.
+BLOCK = 256
+
+
 def select_matrix(tagged: DataFrame, tag: str) -> DataFrame:
     """The cells whose tag equals ``tag`` exactly (case-sensitive)."""
     return tagged.where(F.col("tag") == F.lit(tag)).drop("tag")
@@ -26,19 +30,26 @@ def partial_products(left: DataFrame, right: DataFrame, keep_ids: bool = False)
     """Every pair of a left cell (i, j, a) and a right cell (j, k, b): ``(i, k, a*b)``.
 
     An inner equi-join on the shared index. Its output size is the sum over
-    inner indices of left count times right count; Catalyst picks a
-    sort-merge or (size-checked, adaptive) broadcast join.
+    inner indices of left count times right count. An index with many cells is
+    cut into blocks on both sides, and each pair of blocks is a join key of its
+    own, so the pairs of one index are made by many tasks.
     """
     l = left.select(
+        F.xxhash64(*left.columns).alias("_hash"),
         *( [F.col("line_id").alias("m_line_id")] if keep_ids else [] ),
         F.col("row_idx").alias("_i"), F.col("col_idx").alias("_j"), F.col("value").alias("_a"),
     )
     r = right.select(
+        F.xxhash64(*right.columns).alias("_hash"),
         *( [F.col("line_id").alias("n_line_id")] if keep_ids else [] ),
         F.col("row_idx").alias("_j"), F.col("col_idx").alias("_k"), F.col("value").alias("_b"),
     )
     ids = ["m_line_id", "n_line_id"] if keep_ids else []
-    return l.join(r, "_j").select(
+    blocks = _blocks(l, r)
+    l = _dealt(l, blocks, own="_l", other="_r")
+    r = _dealt(r, blocks, own="_r", other="_l")
+    # A broadcast join would leave the blocks of an index in the task that they came from.
+    return l.join(r.hint("merge"), ["_j", "_l", "_r"]).select(
         *ids,
         F.col("_i").alias("row_idx"),
         F.col("_k").alias("col_idx"),
@@ -46,6 +57,27 @@ def partial_products(left: DataFrame, right: DataFrame, keep_ids: bool = False)
     )
 
 
+def _blocks(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``_j`` and its number of blocks on each side, for the indices that need more than one."""
+    def count(cells: DataFrame, name: str) -> DataFrame:
+        return cells.groupBy("_j").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+
+    return count(left, "_l_blocks").join(count(right, "_r_blocks"), "_j").where("_l_blocks > 1 or _r_blocks > 1")
+
+
+def _dealt(cells: DataFrame, blocks: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each cell into one block of its side and repeat it for every block of the other side."""
+    def number(side: str) -> F.Column:
+        return F.coalesce(f"{side}_blocks", F.lit(1))
+
+    return (
+        cells.join(blocks, "_j", "left")
+        .withColumn(own, F.pmod("_hash", number(own)).cast("int"))
+        .withColumn(other, F.explode(F.sequence(F.lit(0), number(other) - 1)))
+        .drop("_hash", "_l_blocks", "_r_blocks")
+    )
+
+
 def sum_cells(cells: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Sum values per coordinate (and ``by`` columns); ``cells`` counts the rows."""
     return cells.groupBy(*by, "row_idx", "col_idx").agg(
@@ -69,9 +101,7 @@ def multiply(left: DataFrame, right: DataFrame, combine_first: bool = True) -> D
     touched. With ``combine_first`` repeated coordinates of each operand are
     added before the join (the product is linear, so the result is the same):
     an inner index held by many lines then pairs at most its distinct rows
-    with its distinct columns, however often the lines repeat. Adaptive skew
-    handling still splits an inner index whose partition is much larger
-    than the others.
+    with its distinct columns, however often the lines repeat.
     """
     if combine_first:
         left, right = combine(left), combine(right)

@@ -138,3 +138,31 @@ def test_product_row_sums_equal_row_sums_of_product(spark):
     got = {r.row_idx: r.value for r in ops.product_row_sums(m, n).collect()}
     assert got.keys() == full.keys()
     assert all(abs(got[k] - full[k]) < 1e-12 for k in full)
+
+
+@pytest.fixture()
+def all_partitions(spark):
+    """Keeps small shuffle partitions apart, as large ones are."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_hot_inner_index_is_paired_by_many_tasks(spark, all_partitions):
+    def cells(row, col):
+        return spark.range(5000).selectExpr(f"{row} row_idx", f"{col} col_idx", "cast(id % 7 as double) value")
+
+    pairs = ops.partial_products(cells("id", "1L"), cells("1L", "id"))
+    tasks = pairs.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("s")).collect()
+    once = sum(i % 7 for i in range(5000))
+    assert len(tasks) == 4 and max(t.n for t in tasks) < 0.5 * 5000 * 5000
+    assert sum(t.n for t in tasks) == 5000 * 5000
+    assert sum(t.s for t in tasks) == once * once
+
+
+def test_powers_of_two_print_as_short_as_they_can(spark):
+    values = [2.0**-n for n in range(1, 80) if n != 77]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", render_double("v").alias("t")).collect()
+    assert [r.t for r in rows] == [repr(r.v) for r in rows]
