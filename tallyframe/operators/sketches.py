@@ -1,19 +1,9 @@
-"""Small-memory estimates: distinct counts (HyperLogLog++) and heavy hitters
-(mergeable Misra-Gries summaries).
-
-Heavy hitters: each task folds its rows, one Arrow batch at a time, into a
-summary of at most ``k`` counters; Spark then adds the summaries key by key
-and one global cut keeps the ``k`` largest counters. The summaries are
-mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): every estimate
-is below the true count by at most ``N / (k + 1)``, where N is the number of
-items, whatever the partitioning.
-"""
+"""Small-memory estimates: distinct counts (HyperLogLog++) and heavy hitters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +17,6 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005, out_col: str =
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias(out_col))
 
 
-def _summary_of_partition(k: int):
-    import pandas as pd
-
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            keys = batch.column(0).to_pandas()
-            keys = keys[keys.notna()]
-            total += len(keys)
-            if len(keys) == 0:
-                continue
-            counters = counters.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pa.RecordBatch.from_pydict(
-            {
-                "key": pa.array(list(counters.index) + [None], pa.string()),
-                "n": pa.array(list(counters.values) + [total], pa.int64()),
-            }
-        )
-
-    return fold
-
-
 def heavy_hitters(
     df: DataFrame,
     col: str,
@@ -63,35 +27,19 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys holding at least ``share`` of the non-NULL values of ``col``, with estimates.
 
-    Guarantees with ``k`` counters and N values: every key with at least
-    ``share * N`` occurrences is returned; each estimate is within
-    ``N / (2 (k + 1))`` of the truth (a counter is short by at most
-    ``N / (k + 1)`` and the estimate is the middle of that range); no
-    returned key has fewer than ``share * N - N / (k + 1)`` occurrences.
-    Memory per task is bounded by ``k`` counters plus one Arrow batch.
+    One aggregate with Spark's frequent-items sketch, which is merged from the
+    tasks. With N values, an estimate is never below the true count and above it
+    by at most ``N / (k + 1)``. So every key with at least ``share * N``
+    occurrences is returned, and none with fewer than ``share * N - N / (k + 1)``.
+    ``k`` must be above ``1 / share``.
     """
-    partial = df.select(F.col(col).cast("string").alias("key")).mapInArrow(
-        _summary_of_partition(k), "key string, n bigint"
+    # The sketch's error is 3.5 / slots, and it has at least 4/3 slots for each tracked key.
+    most = math.ceil(1 / (share - 1 / (k + 1)))
+    sketch = df.select(F.col(col).cast("string").alias("key")).where("key is not null").agg(
+        F.expr(f"approx_top_k(key, {most}, {4 * k})").alias("top"), F.count(F.lit(1)).alias("n")
     )
-    merged = partial.groupBy("key").agg(F.sum("n").alias("n"))
-    spark = df.sparkSession
-    from tallyframe.session import checkpoint_root
-
-    checkpoint_root(spark)
-    merged = merged.checkpoint()
-    total = merged.where(F.col("key").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    counters = merged.where(F.col("key").isNotNull())
-    kth = counters.orderBy(F.col("n").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("n")).first()
-    cut = kth[1] if kth[0] > k else 0
-    err = total / (k + 1)
-    # A counter never exceeds the true count and is short by at most err;
-    # report the middle of that interval.
-    threshold = share * total - err
     return (
-        counters.where(F.col("n") - F.lit(cut) >= F.lit(threshold))
-        .where(F.col("n") - F.lit(cut) > 0)
-        .select(
-            F.col("key").alias(out_key),
-            (F.col("n") - F.lit(cut) + F.lit(err / 2)).cast("double").alias(out_col),
-        )
+        sketch.select("n", F.inline("top").alias("key", "estimate"))
+        .where(F.col("estimate") >= share * F.col("n"))
+        .select(F.col("key").alias(out_key), F.col("estimate").cast("double").alias(out_col))
     )
