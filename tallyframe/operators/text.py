@@ -8,7 +8,7 @@ frequent word is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.text import lower_words, strip_whitespace
@@ -58,8 +58,6 @@ def top_words(counts: DataFrame, k: int = 100) -> DataFrame:
     Spark plans the ordered limit as a per-task top-k followed by one merge of
     at most ``k`` rows per task.
     """
-    from pyspark.sql import Window
-
     top = counts.orderBy(F.col("occurrences").desc(), F.col("word").asc()).limit(k)
     order = Window.orderBy(F.col("occurrences").desc(), F.col("word").asc())
     return top.select(
@@ -138,3 +136,57 @@ def merge_counts(saved: DataFrame, new: DataFrame, key: str, count: str) -> Data
         .groupBy(key)
         .agg(F.sum(count).cast("bigint").alias(count))
     )
+
+
+def count_changes(counts: DataFrame, day: str) -> DataFrame:
+    """``day, word, old_occurrences, new_occurrences`` from the words counted on each day.
+
+    A word has at most one row a day, so its running total is a small window.
+    """
+    total = F.sum("occurrences").over(Window.partitionBy("word").orderBy(day))
+    return counts.select(
+        day, "word", (total - F.col("occurrences")).alias("old_occurrences"), total.alias("new_occurrences")
+    )
+
+
+def word_pairs(lines: DataFrame, text_col: str = "line") -> DataFrame:
+    """``first_word, second_word, occurrences``: each word with the next one of its line."""
+    found = lines.select(F.inline(F.array(F.struct(lower_words(text_col).alias("w"))))).where("size(w) > 1")
+    pair = F.transform(
+        F.sequence(F.lit(1), F.size("w") - 1),
+        lambda i: F.struct(F.get("w", i - 1).alias("first_word"), F.get("w", i).alias("second_word")),
+    )
+    return found.select(F.inline(pair)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def pair_lift(pairs: DataFrame) -> DataFrame:
+    """Add ``lift``: how much more often a pair occurs than its words would meet by chance.
+
+    ``pairs`` is read four times, so it should be a stored table.
+    """
+    n = F.sum("occurrences").cast("double")
+    first = pairs.groupBy("first_word").agg(n.alias("_first"))
+    second = pairs.groupBy("second_word").agg(n.alias("_second"))
+    everything = pairs.agg(n).scalar()
+    return (
+        pairs.join(first, "first_word")
+        .join(second, "second_word")
+        .select(
+            "first_word",
+            "second_word",
+            "occurrences",
+            (F.col("occurrences") * everything / (F.col("_first") * F.col("_second"))).alias("lift"),
+        )
+    )
+
+
+def word_weights(counts: DataFrame, files: DataFrame, file_col: str = "file_name") -> DataFrame:
+    """``file_name, word, weight``: occurrences times the log of all files over those with the word.
+
+    ``counts`` holds the words of each file, ``files`` the names of all files,
+    those without words included.
+    """
+    holding = counts.groupBy("word").agg(F.count(F.lit(1)).alias("_files"))
+    total = files.agg(F.count_distinct(file_col)).scalar()
+    weight = F.col("occurrences") * F.ln(total / F.col("_files"))
+    return counts.join(holding, "word").select(file_col, "word", weight.alias("weight"))

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import sketches, text
-from tallyframe.plans.common import quarantine
+from tallyframe.operators.feed import utc_day
+from tallyframe.plans.common import quarantine, store
 from tallyframe.session import run_dir
-from tallyframe.sources.keyed import parse_saved_counts, read_counts_text, write_keyed
+from tallyframe.sources.keyed import keyed_line, parse_saved_counts, read_counts_text, write_keyed
 from tallyframe.sources.lines import load_table, read_lines, write_lines
 
 
@@ -104,3 +105,31 @@ def word_count_merge_saved(spark: SparkSession, folder: str) -> DataFrame:
     merged = text.merge_counts(valid, text.word_count(_lines(spark, folder)), "word", "occurrences")
     write_keyed(merged, f"{out}/word_count", ["word"], "occurrences")
     return read_counts_text(spark, f"{out}/word_count", "word", "occurrences")
+
+
+def word_count_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """For each UTC day on which files landed, the words whose counts changed, old and new.
+
+    The changes are also written as ``word<TAB>new count`` lines, a folder for each day.
+    """
+    out = run_dir(spark, "word_count_delta")
+    lines = _lines(spark, folder).withColumn("landing_day", utc_day("landed_at"))
+    counts = text.words(lines, keep=("landing_day",)).groupBy("landing_day", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    changes = store(text.count_changes(counts, "landing_day"), f"{out}/changes")
+    changes.select("landing_day", keyed_line(["word"], "new_occurrences").alias("value")).write.partitionBy(
+        "landing_day"
+    ).text(f"{out}/text")
+    return changes
+
+
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring words, how often they occur, and how much more often than by chance."""
+    out = run_dir(spark, "word_collocations")
+    return text.pair_lift(store(text.word_pairs(_lines(spark, folder)), f"{out}/pairs"))
+
+
+def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
+    """How characteristic each word is of its file (TF-IDF)."""
+    out = run_dir(spark, "word_weights_per_file")
+    lines = _lines(spark, folder)
+    return text.word_weights(store(text.word_count_per_file(lines), f"{out}/counts"), lines)

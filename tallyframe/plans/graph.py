@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import graph, sketches, text
+from tallyframe.operators.feed import utc_day
 from tallyframe.plans.common import quarantine, store
 from tallyframe.session import run_dir
 from tallyframe.sources.edges import (
@@ -29,9 +30,13 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "edge_lines")
 
 
-def _quarantine_blank(lines: DataFrame, out: str) -> None:
-    blank = edge_problems(lines).where(F.col("problem") == "blank")
-    quarantine(blank, f"{out}/quarantine")
+def _counts_and_quarantine(lines: DataFrame, out: str) -> DataFrame:
+    """Followers per user. The lines are parsed once, stored in ``out``, and blank ones quarantined."""
+    blank = F.col("problem") == "blank"
+    kept = [F.when(blank, F.col(c)).alias(c) for c in ("line_id", "file_name", "line_no", "line", "problem")]
+    parsed = store(parse_edge_lines(lines).select("friend", *kept), f"{out}/parsed")
+    quarantine(parsed.where("problem is not null").drop("friend"), f"{out}/quarantine")
+    return graph.follower_counts(parsed.where("problem is null"))
 
 
 def _counts(lines: DataFrame) -> DataFrame:
@@ -59,18 +64,24 @@ def validate_edge_lines(spark: SparkSession, folder: str) -> DataFrame:
 def follower_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Followers per user, saved as ``user<TAB>count`` text; blank lines quarantined."""
     out = run_dir(spark, "follower_counts")
-    lines = _lines(spark, folder)
-    _quarantine_blank(lines, out)
-    write_keyed(_counts(lines), f"{out}/follower_counts", ["user_id"], "followers")
+    counts = _counts_and_quarantine(_lines(spark, folder), out)
+    write_keyed(counts, f"{out}/follower_counts", ["user_id"], "followers")
     return read_counts_text(spark, f"{out}/follower_counts", "user_id", "followers")
 
 
+def follower_counts_by_landing_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Followers that each user gained on each UTC day on which edge files landed."""
+    edges = parse_edge_lines(_lines(spark, folder)).where("n_fields > 0")
+    return edges.groupBy(F.col("friend").alias("user_id"), utc_day("landed_at").alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("new_followers")
+    )
+
+
 def follower_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The graph summary; blank lines quarantined and the report written."""
     out = run_dir(spark, "follower_summary")
-    lines = _lines(spark, folder)
-    _quarantine_blank(lines, out)
-    summary = store(graph.graph_summary(_counts(lines)), f"{out}/summary")
+    counts = _counts_and_quarantine(_lines(spark, folder), out)
+    summary = store(graph.graph_summary(counts), f"{out}/summary")
     write_report(summary, f"{out}/report")
     return summary
 
@@ -104,9 +115,8 @@ def follower_summary_staged(spark: SparkSession, folder: str) -> DataFrame:
     from tallyframe.sources.lines import read_lines
 
     out = run_dir(spark, "follower_summary_staged")
-    lines = _lines(spark, folder)
-    _quarantine_blank(lines, out)
-    write_keyed(_counts(lines), f"{out}/follower_counts", ["user_id"], "followers")
+    counts = _counts_and_quarantine(_lines(spark, folder), out)
+    write_keyed(counts, f"{out}/follower_counts", ["user_id"], "followers")
     saved = read_lines(spark, f"{out}/follower_counts")
     return summary_of_saved(spark, saved, f"{out}/summary_job")
 

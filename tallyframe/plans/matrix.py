@@ -17,9 +17,12 @@ from tallyframe.session import read_marker, run_dir, write_marker
 from tallyframe.sources.cells import (
     cell_problems,
     file_operand,
+    matrix_cells,
     parse_cell_lines,
     read_matrix as parse_matrix,
     read_tagged_cells as parse_tagged,
+    rejected_lines,
+    tagged_cells,
 )
 from tallyframe.sources.keyed import parse_saved_cells
 from tallyframe.sources.lines import load_table, read_lines, write_lines
@@ -48,19 +51,23 @@ def write_matrix_text(cells: DataFrame, path: str, numeric: bool = True, pad: bo
     write_lines(matrix_lines(cells, pad), path, single_file=True, order_by=order)
 
 
-def _operands_by_file(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
-    lines = _lines(spark, folder)
+def _parsed(spark: SparkSession, folder: str, out: str | None) -> DataFrame:
+    """All lines, parsed. With ``out`` they are parsed once, stored there, and the bad ones quarantined."""
+    parsed = parse_cell_lines(_lines(spark, folder))
     if out:
-        quarantine(cell_problems(lines), f"{out}/quarantine")
-    cells = parse_matrix(lines)
+        bad_line = F.when(F.col("problem").isNotNull(), F.col("line"))
+        parsed = store(parsed.withColumn("line", bad_line), f"{out}/parsed")
+        quarantine(rejected_lines(parsed), f"{out}/quarantine")
+    return parsed
+
+
+def _operands_by_file(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    cells = matrix_cells(_parsed(spark, folder, out))
     return ops.operand(cells, "M"), ops.operand(cells, "N")
 
 
 def operands_by_tag(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
-    lines = _lines(spark, folder)
-    if out:
-        quarantine(cell_problems(lines), f"{out}/quarantine")
-    tagged = parse_tagged(lines)
+    tagged = tagged_cells(_parsed(spark, folder, out))
     return ops.select_matrix(tagged, "M"), ops.select_matrix(tagged, "N")
 
 

@@ -43,6 +43,33 @@ def parse_cell_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def tagged_cells(parsed: DataFrame) -> DataFrame:
+    """Valid cells of parsed lines, with their tag and text indices."""
+    return parsed.where(F.col("problem").isNull()).select(
+        "line_id", "tag", F.col("row_text").alias("row_idx"), F.col("col_text").alias("col_idx"), "value"
+    )
+
+
+def matrix_cells(parsed: DataFrame) -> DataFrame:
+    """Valid cells of parsed lines of M.txt and N.txt, with their operand and integer indices."""
+    return (
+        parsed.withColumn("_operand", file_operand())
+        .where(F.col("_operand").isNotNull() & F.col("problem").isNull())
+        .select(
+            "line_id",
+            F.col("_operand").alias("operand"),
+            _index("row_text").alias("row_idx"),
+            _index("col_text").alias("col_idx"),
+            "value",
+        )
+    )
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The parsed lines that have a problem."""
+    return parsed.where(F.col("problem").isNotNull()).select("line_id", "file_name", "line_no", "line", "problem")
+
+
 def _checked(parsed: DataFrame, strict: bool) -> DataFrame:
     if not strict:
         return parsed
@@ -62,17 +89,7 @@ def read_tagged_cells(lines: DataFrame, strict: bool = False) -> DataFrame:
     the file a line comes from plays no part. Invalid lines give no row (see
     :func:`cell_problems`); with ``strict`` they fail the job instead.
     """
-    return (
-        _checked(parse_cell_lines(lines), strict)
-        .where(F.col("problem").isNull())
-        .select(
-            "line_id",
-            "tag",
-            F.col("row_text").alias("row_idx"),
-            F.col("col_text").alias("col_idx"),
-            "value",
-        )
-    )
+    return tagged_cells(_checked(parse_cell_lines(lines), strict))
 
 
 def file_operand(file_name: str = "file_name"):
@@ -96,26 +113,12 @@ def read_matrix(lines: DataFrame, strict: bool = False) -> DataFrame:
     index too large for a BIGINT fails the job, so no valid line is lost.
     With ``strict`` an invalid line fails the job.
     """
-    return (
-        _checked(parse_cell_lines(lines.withColumn("_operand", file_operand())), strict)
-        .where(F.col("_operand").isNotNull() & F.col("problem").isNull())
-        .select(
-            "line_id",
-            F.col("_operand").alias("operand"),
-            _index("row_text").alias("row_idx"),
-            _index("col_text").alias("col_idx"),
-            "value",
-        )
-    )
+    return matrix_cells(_checked(parse_cell_lines(lines), strict))
 
 
 def cell_problems(lines: DataFrame) -> DataFrame:
     """Every line that cannot be parsed, with the first problem that applies."""
-    return (
-        parse_cell_lines(lines)
-        .where(F.col("problem").isNotNull())
-        .select("line_id", "file_name", "line_no", "line", "problem")
-    )
+    return rejected_lines(parse_cell_lines(lines))
 
 
 def read_tagged_cell_files(spark, paths, strict: bool = False) -> DataFrame:
