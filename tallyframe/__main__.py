@@ -1,9 +1,11 @@
-"""Command line: ``python -m tallyframe JOB FOLDER [--show N]``.
+"""Command line: ``python -m tallyframe JOB FOLDER [--show N]``, or
+``python -m tallyframe run_all CORPUS EDGES CELLS OUT`` for text folders.
 
 Runs one job over the tables in FOLDER (``text_lines.parquet``,
 ``edge_lines.parquet``, ``follows.parquet``, ``cell_lines.parquet``,
 ``saved_outputs.parquet``) and prints the first rows of its result. Outputs
-are written below the session's ``spark.checkpoint.dir``.
+are written below the session's ``spark.checkpoint.dir``; those of ``run_all``
+go to the folder OUT.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tallyframe.plans import corpus, feed, graph, matrix
+from tallyframe.plans import corpus, feed, graph, matrix, nightly
 
 MODULES = (corpus, graph, feed, matrix)
 
@@ -29,17 +31,19 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
-    known = jobs()
+    known = jobs() | {"run_all": nightly.run_all}
     parser = argparse.ArgumentParser(prog="python -m tallyframe")
     parser.add_argument("job", choices=sorted(known))
-    parser.add_argument("folder")
+    parser.add_argument("folders", nargs="+")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
+    if len(args.folders) != (4 if args.job == "run_all" else 1):
+        parser.error("run_all takes CORPUS EDGES CELLS OUT, other jobs take one folder")
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tallyframe-{args.job}").getOrCreate()
-    result = known[args.job](spark, args.folder)
+    result = known[args.job](spark, *args.folders)
     result.show(args.show, truncate=False)
     return 0
 

@@ -9,10 +9,12 @@ ever collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyframe.operators import matrix
 from tallyframe.operators.components import connected_components
+from tallyframe.session import checkpoint_root
 
 SUMMARY_COLUMNS = (
     "total_relationships",
@@ -140,8 +142,6 @@ def follower_report(summary: DataFrame) -> DataFrame:
 
 def top_users(counts: DataFrame, k: int = 100, count_col: str = "followers") -> DataFrame:
     """The first ``k`` users by count descending, ties by user text ascending."""
-    from pyspark.sql import Window
-
     order = (F.col(count_col).desc(), F.col("user_id").asc())
     top = counts.orderBy(*order).limit(k)
     return top.select(
@@ -184,6 +184,89 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     )
 
 
+def follow_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, rank, suggested_id, via``: up to ``k`` accounts that followed users follow.
+
+    ``via`` counts the users that ``user_id`` follows and who follow the suggested
+    account; ties go to the smaller id. With follows as a matrix of ones, the counts
+    are its square, so an account with many followers is split like any inner index
+    of a product. Accounts followed already start at minus infinity, which takes
+    them out in the same sum.
+    """
+    checkpoint_root(edges.sparkSession)
+    follows = (
+        edges.where(F.col("follower") != F.col("friend"))
+        .select(F.col("follower").alias("row_idx"), F.col("friend").alias("col_idx"), F.lit(1.0).alias("value"))
+        .distinct()
+        .checkpoint()
+    )
+    best = Window.partitionBy("user_id").orderBy(F.desc("via"), "suggested_id")
+    return (
+        matrix.partial_products(follows, follows)
+        .unionByName(follows.withColumn("value", F.lit(float("-inf"))))
+        .where("row_idx != col_idx")
+        .groupBy(F.col("row_idx").alias("user_id"), F.col("col_idx").alias("suggested_id"))
+        .agg(F.sum("value").alias("via"))
+        .where("via > 0")
+        .withColumn("rank", F.row_number().over(best))
+        .where(F.col("rank") <= k)
+        .select("user_id", "rank", "suggested_id", F.col("via").cast("bigint").alias("via"))
+    )
+
+
+def user_clustering(edges: DataFrame) -> DataFrame:
+    """``user_id, contacts, triangles, clustering``: how many of a user's contacts are contacts themselves.
+
+    Each link is kept by its end with fewer contacts. Then no user keeps more than
+    the square root of twice the number of links, however popular, and a triangle
+    is found once: at the link whose two ends both keep a link to the third user.
+    """
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("follower") != F.col("friend"))
+        .select(F.least("friend", "follower").alias("a"), F.greatest("friend", "follower").alias("b"))
+        .distinct()
+        .checkpoint()
+    )
+    contacts = (
+        links.select(F.explode(F.array("a", "b")).alias("user_id"))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("contacts"))
+        .checkpoint()
+    )
+    low, high = (
+        contacts.select(F.col("user_id").alias(end), F.struct("contacts", "user_id").alias(f"{end}_size"))
+        for end in ("a", "b")
+    )
+    ends = links.join(low, "a").join(high, "b")
+    kept = ends.select(
+        F.least("a_size", "b_size")["user_id"].alias("keeper"), F.greatest("a_size", "b_size")["user_id"].alias("other")
+    ).checkpoint()
+    lists = kept.groupBy("keeper").agg(F.collect_list("other").alias("others"))
+    triangles = (
+        kept.join(lists, "keeper")
+        .join(lists.select(F.col("keeper").alias("other"), F.col("others").alias("theirs")), "other")
+        .select("keeper", "other", F.array_intersect("others", "theirs").alias("third"))
+        .where(F.size("third") > 0)
+    )
+    found = triangles.select(
+        F.inline(
+            F.concat(
+                F.array(*[F.struct(F.col(c).alias("user_id"), F.size("third").alias("n")) for c in ("keeper", "other")]),
+                F.transform("third", lambda user: F.struct(user.alias("user_id"), F.lit(1).alias("n"))),
+            )
+        )
+    )
+    totals = found.groupBy("user_id").agg(F.sum("n").alias("triangles"))
+    pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
+    return contacts.join(totals, "user_id", "left").select(
+        "user_id",
+        "contacts",
+        F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles"),
+        F.when(F.col("contacts") > 1, F.coalesce("triangles", F.lit(0)) / pairs).alias("clustering"),
+    )
+
+
 def weighted_edges(edges: DataFrame) -> DataFrame:
     """Distinct directed edges ``src`` (follower) -> ``dst`` (friend) with multiplicity ``m``."""
     return (
@@ -202,8 +285,6 @@ def walk_counts(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     weighted edge list is checkpointed, so the input is parsed once; the
     hops themselves are small aggregates over it.
     """
-    from tallyframe.session import checkpoint_root
-
     checkpoint_root(edges.sparkSession)
     w = weighted_edges(edges).checkpoint()
     hop = w.groupBy(F.col("dst").alias("user_id")).agg(F.sum("m").cast("bigint").alias("walks"))
@@ -252,7 +333,7 @@ def pagerank(
     number of steps.
     """
     spark = edges.sparkSession
-    from tallyframe.session import checkpoint_root, run_dir
+    from tallyframe.session import run_dir
 
     checkpoint_root(spark)
     work = work or run_dir(spark, "pagerank")

@@ -8,9 +8,13 @@ indices present in one operand only contribute nothing.
 
 from __future__ import annotations
 
+from pyspark.mllib.common import callMLlibFunc
+from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.operators.ordering import with_positions
+
 
 #: Cells of one inner index that are paired in one piece, from each operand.
 BLOCK = 256
@@ -161,3 +165,38 @@ def product_row_sums(left: DataFrame, right: DataFrame) -> DataFrame:
         .groupBy(F.col("_i").alias("row_idx"))
         .agg(F.sum(F.col("_a") * F.col("_s")).alias("value"))
     )
+
+
+def singular_values(cells: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, singular_value, explained``: the ``k`` largest singular values of a matrix.
+
+    ``explained`` is the share of the squared cell values that the values up to this
+    rank account for, null for a matrix of zeros. There are as many rows as the
+    matrix has rows and columns, up to ``k``. The multiplications run on the
+    executors; Spark's driver holds a few vectors as long as the smaller side of
+    the matrix.
+    """
+    spark = cells.sparkSession
+    summed = combine(cells)
+    rows = with_positions(summed.select("row_idx").distinct(), [F.col("row_idx")], "_i")
+    columns = with_positions(summed.select("col_idx").distinct(), [F.col("col_idx")], "_j")
+    height, width = rows.count(), columns.count()
+    # The longer side becomes the rows, which stay on the executors.
+    i, j = ("_i", "_j") if height >= width else ("_j", "_i")
+    entries = (
+        summed.where("value != 0")
+        .join(rows, "row_idx")
+        .join(columns, "col_idx")
+        .select((F.col(i) - 1).alias("i"), (F.col(j) - 1).alias("j"), "value")
+        .checkpoint()
+    )
+    squares = entries.agg(F.sum(F.col("value") * F.col("value"))).first()[0]
+    ranks = min(k, height, width)
+    found: list[float] = []
+    if squares:
+        made = callMLlibFunc("createCoordinateMatrix", entries, max(height, width), min(height, width))
+        found = CoordinateMatrix(made).toIndexedRowMatrix().computeSVD(ranks).s.toArray().tolist()
+    found += [0.0] * (ranks - len(found))
+    explained = [sum(v * v for v in found[: r + 1]) / squares if squares else None for r in range(ranks)]
+    result = [(r + 1, found[r], explained[r]) for r in range(ranks)]
+    return spark.createDataFrame(result, "rank int, singular_value double, explained double")

@@ -77,15 +77,18 @@ def follower_counts_by_landing_day(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def follower_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The graph summary; blank lines quarantined and the report written."""
-    out = run_dir(spark, "follower_summary")
-    counts = _counts_and_quarantine(_lines(spark, folder), out)
-    summary = store(graph.graph_summary(counts), f"{out}/summary")
+def summarise_lines(lines: DataFrame, out: str) -> DataFrame:
+    """Summary of edge lines: ``out/report`` gets the four lines, ``out/summary`` the stored summary."""
+    summary = store(graph.graph_summary(_counts_and_quarantine(lines, out)), f"{out}/summary")
     write_report(summary, f"{out}/report")
     return summary
 
 
+def follower_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The graph summary; blank lines quarantined and the report written."""
+    return summarise_lines(_lines(spark, folder), run_dir(spark, "follower_summary"))
+
+
 def follower_report(spark: SparkSession, folder: str) -> DataFrame:
     """The four report lines of the graph summary, written as one text file."""
     out = run_dir(spark, "follower_report")
@@ -95,7 +98,7 @@ def follower_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_of_saved(spark: SparkSession, saved_lines: DataFrame, out: str) -> DataFrame:
     """Summary of saved ``user<TAB>count`` lines; each valid line is one entry."""
-    saved = parse_saved_counts(saved_lines)
+    saved = store(parse_saved_counts(saved_lines), f"{out}/parsed")
     quarantine(saved.where(~F.col("valid")).drop("key", "value", "count", "valid"), f"{out}/quarantine")
     entries = saved.where("valid").select(F.col("key").alias("user_id"), F.col("count").alias("followers"))
     summary = store(graph.graph_summary(entries), f"{out}/summary")
@@ -156,6 +159,16 @@ def mutual_follows(spark: SparkSession, folder: str) -> DataFrame:
     return graph.mutual_follows(edges_with_follower(_lines(spark, folder)))
 
 
+def follow_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` accounts for each user that the users they follow also follow."""
+    return graph.follow_suggestions(edges_with_follower(_lines(spark, folder)), k)
+
+
+def user_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each user's contacts are linked among themselves."""
+    return graph.user_clustering(edges_with_follower(_lines(spark, folder)))
+
+
 def follower_walk_counts(spark: SparkSession, folder: str, max_hops: int = 3) -> DataFrame:
     """Follow walks of one to ``max_hops`` steps ending at each user."""
     return graph.walk_counts(edges_with_follower(_lines(spark, folder)), max_hops)
@@ -215,9 +228,8 @@ def read_keyed(spark: SparkSession, folder: str) -> DataFrame:
 def follower_counts_merge_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Add new follower counts to the counts saved by an earlier run."""
     out = run_dir(spark, "follower_counts_merge_saved")
-    saved = parse_saved_counts(
-        load_table(spark, folder, "saved_outputs").where(F.col("job") == "follower_counts")
-    )
+    lines = load_table(spark, folder, "saved_outputs").where(F.col("job") == "follower_counts")
+    saved = store(parse_saved_counts(lines), f"{out}/parsed")
     quarantine(saved.where(~F.col("valid")).drop("key", "value", "count", "valid"), f"{out}/quarantine")
     valid = saved.where("valid").select(F.col("key").alias("user_id"), F.col("count").alias("followers"))
     merged = text.merge_counts(valid, _counts(_lines(spark, folder)), "user_id", "followers")

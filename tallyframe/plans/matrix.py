@@ -51,9 +51,9 @@ def write_matrix_text(cells: DataFrame, path: str, numeric: bool = True, pad: bo
     write_lines(matrix_lines(cells, pad), path, single_file=True, order_by=order)
 
 
-def _parsed(spark: SparkSession, folder: str, out: str | None) -> DataFrame:
+def _parsed(lines: DataFrame, out: str | None) -> DataFrame:
     """All lines, parsed. With ``out`` they are parsed once, stored there, and the bad ones quarantined."""
-    parsed = parse_cell_lines(_lines(spark, folder))
+    parsed = parse_cell_lines(lines)
     if out:
         bad_line = F.when(F.col("problem").isNotNull(), F.col("line"))
         parsed = store(parsed.withColumn("line", bad_line), f"{out}/parsed")
@@ -62,12 +62,12 @@ def _parsed(spark: SparkSession, folder: str, out: str | None) -> DataFrame:
 
 
 def _operands_by_file(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
-    cells = matrix_cells(_parsed(spark, folder, out))
+    cells = matrix_cells(_parsed(_lines(spark, folder), out))
     return ops.operand(cells, "M"), ops.operand(cells, "N")
 
 
 def operands_by_tag(spark: SparkSession, folder: str, out: str | None) -> tuple[DataFrame, DataFrame]:
-    tagged = tagged_cells(_parsed(spark, folder, out))
+    tagged = tagged_cells(_parsed(_lines(spark, folder), out))
     return ops.select_matrix(tagged, "M"), ops.select_matrix(tagged, "N")
 
 
@@ -103,14 +103,18 @@ def sum_cells(spark: SparkSession, folder: str) -> DataFrame:
     return ops.sum_cells(parse_matrix(_lines(spark, folder)), by=("operand",))
 
 
+def multiply_lines(lines: DataFrame, out: str) -> DataFrame:
+    """M x N of cell lines by file name: ``out/text`` gets the text, ``out/product`` the stored product."""
+    cells = matrix_cells(_parsed(lines, out))
+    product = store(ops.multiply(ops.operand(cells, "M"), ops.operand(cells, "N")), f"{out}/product")
+    write_matrix_text(product, f"{out}/text", numeric=True)
+    return product
+
+
 def matmul(spark: SparkSession, folder: str) -> DataFrame:
     """M x N by file name; invalid lines quarantined; written as ``i,k<TAB>value``
     lines in numeric order to one file. Returns the stored product."""
-    out = run_dir(spark, "matmul")
-    m, n = _operands_by_file(spark, folder, out)
-    product = store(ops.multiply(m, n), f"{out}/product")
-    write_matrix_text(product, f"{out}/text", numeric=True)
-    return product
+    return multiply_lines(_lines(spark, folder), run_dir(spark, "matmul"))
 
 
 def matmul_tagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,6 +242,12 @@ def matrix_stats(spark: SparkSession, folder: str) -> DataFrame:
     return ops.matrix_stats(parse_matrix(_lines(spark, folder)))
 
 
+def singular_values(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The ``k`` strongest dimensions of N and how much of it they explain."""
+    _, n = _operands_by_file(spark, folder, None)
+    return ops.singular_values(n, k)
+
+
 def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """N^T x N over the N cells."""
     _, n = _operands_by_file(spark, folder, None)

@@ -55,31 +55,41 @@ def qualified(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jpath).toString())
 
 
+def _marker(spark: SparkSession, path: str):
+    """The file system, and the file that holds or will hold the marker ``path``.
+
+    An empty file, left by a process that stopped while creating it, does not
+    count: it stays, and the next free name is used instead.
+    """
+    fs, jpath = _fs_and_path(spark, path)
+    again = 0
+    while fs.exists(jpath) and fs.getFileStatus(jpath).getLen() == 0:
+        again += 1
+        _, jpath = _fs_and_path(spark, f"{path}.{again}")
+    return fs, jpath
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file, whole or not at all; fails if it already exists.
 
-    The text is written under another name first. An empty file, left by a
-    process that stopped while creating it, does not count and is replaced.
+    The text is written under another name first.
     """
-    fs, jpath = _fs_and_path(spark, path)
-    if read_marker(spark, path) is not None:
+    fs, jpath = _marker(spark, path)
+    if fs.exists(jpath):
         raise FileExistsError(path)
-    _, parent = _fs_and_path(spark, str(jpath.getParent()))
-    _, draft = _fs_and_path(spark, f"{parent}/.{jpath.getName()}-{uuid.uuid4().hex}")
+    _, draft = _fs_and_path(spark, f"{jpath.getParent()}/.{jpath.getName()}-{uuid.uuid4().hex}")
     out = fs.create(draft, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath) and fs.getFileStatus(jpath).getLen() == 0:
-        fs.delete(jpath, False)
     if not fs.rename(draft, jpath):
         raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Read a small UTF-8 file, or None when it does not exist or is empty."""
-    fs, jpath = _fs_and_path(spark, path)
+    fs, jpath = _marker(spark, path)
     if not fs.exists(jpath):
         return None
     stream = fs.open(jpath)
@@ -88,7 +98,7 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
     finally:
         stream.close()
-    return bytes(data).decode("utf-8") or None
+    return bytes(data).decode("utf-8")
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

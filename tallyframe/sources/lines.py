@@ -22,10 +22,11 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read text files or folders of text files as ``file_name, line`` rows.
 
     Lines end at ``\\n``; a carriage return before it is removed, as universal
-    newline reading does, and any other carriage return is kept.
+    newline reading does, and any other carriage return is kept. Files in
+    subfolders are read too.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.option("lineSep", "\n").text(paths)
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(paths)
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),

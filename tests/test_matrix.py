@@ -166,3 +166,26 @@ def test_powers_of_two_print_as_short_as_they_can(spark):
     values = [2.0**-n for n in range(1, 80) if n != 77]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", render_double("v").alias("t")).collect()
     assert [r.t for r in rows] == [repr(r.v) for r in rows]
+
+
+def test_singular_values_match_a_dense_decomposition(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(5)
+    for height, width in ((150, 130), (130, 240), (4, 7)):
+        dense = np.where(rng.random((height, width)) < 0.2, rng.normal(size=(height, width)), 0.0)
+        dense[:, 0] = 1.0
+        dense[0] = 1.0
+        cells = [(7 * int(i), 3 * int(j), float(dense[i, j])) for i, j in zip(*np.nonzero(dense))]
+        got = ops.singular_values(spark.createDataFrame(cells, "row_idx bigint, col_idx bigint, value double")).collect()
+        want = np.linalg.svd(dense, compute_uv=False)[:10]
+        assert [r["rank"] for r in got] == list(range(1, len(want) + 1))
+        assert np.allclose([r.singular_value for r in got], want, rtol=0, atol=1e-6 * want[0])
+        assert np.allclose([r.explained for r in got], np.cumsum(want**2) / (dense**2).sum())
+
+
+def test_singular_values_of_zeros_and_of_nothing(spark):
+    schema = "row_idx bigint, col_idx bigint, value double"
+    zeros = spark.createDataFrame([(1, 1, 2.0), (1, 1, -2.0), (5, 2, 0.0)], schema)
+    assert [tuple(r) for r in ops.singular_values(zeros).collect()] == [(1, 0.0, None), (2, 0.0, None)]
+    assert ops.singular_values(spark.createDataFrame([], schema)).collect() == []
