@@ -5,6 +5,9 @@ Layout below the output folder::
     data/batch-<id>-<attempt>/<part>/   rows written by one attempt of a batch
     _commits/<id>                       JSON naming the attempt that counts
 
+A batch may also hold snapshots, ``<part>-snapshot``: the part's rows of this and
+all earlier batches, put together. Its record then says ``snapshot``.
+
 A batch is visible only once its record exists. An attempt that stopped
 before its record was written is never read, so a replayed batch is written
 again in a new attempt folder instead of being appended to a partial one.
@@ -61,33 +64,42 @@ class CommitLog:
             json.dumps({"batch_id": batch_id, "attempt": attempt, **extra}),
         )
 
+    def since_snapshot(self) -> list[dict]:
+        """Records from the newest snapshot on, in batch order; all without one.
+
+        Records are opened from the newest backwards, so the cost does not grow
+        with the number of batches.
+        """
+        out = []
+        names = [n for n in list_names(self.spark, f"{self.root}/_commits") if n.isdigit()]
+        for name in sorted(names, reverse=True):
+            info = self.info(int(name))
+            if info is not None:
+                out.append(info)
+                if info.get("snapshot"):
+                    break
+        return out[::-1]
+
     def read(self, part: str, schema: StructType | str) -> DataFrame:
-        """All committed rows of one part; ``schema`` includes ``batch_id``."""
-        paths = [f"{r['attempt']}/{part}" for r in self.committed()]
+        """Committed rows of one part; ``schema`` includes ``batch_id``.
+
+        These are the rows of the newest snapshot, where there is one, and those
+        of the batches after it.
+        """
+        paths = [f"{r['attempt']}/{part}{'-snapshot' if r.get('snapshot') else ''}" for r in self.since_snapshot()]
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-
     def read_current(self, part: str, schema: StructType | str, keys: list[str], values: list[str],
                      pending: DataFrame | None = None) -> DataFrame:
         """Each key's latest committed values of a keyed part.
 
-        Reading starts from the newest committed snapshot (see
-        :func:`keyed_writer`) and adds only the deltas committed after it, so
-        the cost does not grow with the number of batches. ``pending`` adds the
-        rows of a batch that is being written.
+        ``pending`` adds the rows of a batch that is being written.
         """
-        done = self.committed()
-        if isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        snaps = [r for r in done if r.get("snapshot")]
-        start = snaps[-1]["batch_id"] if snaps else -1
-        paths = [f"{snaps[-1]['attempt']}/{part}-snapshot"] if snaps else []
-        paths += [f"{r['attempt']}/{part}" for r in done if r["batch_id"] > start]
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        rows = self.read(part, schema)
         if pending is not None:
             rows = rows.unionByName(pending)
         return latest_per_key(rows, keys, values)

@@ -26,14 +26,17 @@ FOLLOWER_COUNTS = "user_id string, followers bigint, batch_id bigint"
 _DAY_MICROS = 86_400_000_000
 
 
-def landed_rows(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files landing in ``landing`` (a folder or a glob of folders),
-    oldest first, ``files_per_batch`` per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing)
-    )
+def landed_rows(
+    spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Parquet files landing in ``landing`` (a folder or a glob of folders), oldest first.
+
+    A micro-batch takes all files that have landed, or ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str, available_now: bool, name: str,
@@ -155,16 +158,17 @@ def current_follower_summary(spark: SparkSession, out: str) -> DataFrame:
 
 # Matrix product --------------------------------------------------------------
 
-CELL_SCHEMA = "line_id bigint, row_idx bigint, col_idx bigint, value double, batch_id bigint"
+CELL_SCHEMA = "row_idx bigint, col_idx bigint, value double, batch_id bigint"
 
 
 def start_matmul(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                 name: str | None = None) -> StreamingQuery:
+                 name: str | None = None, compact_every: int = 10) -> StreamingQuery:
     """Running M x N of cells arriving in any order.
 
     Each batch stores its new cells and the change of the product:
     dM x (N_old + dN) + M_old x dN, summed per result cell. The product is
-    the sum of the committed changes.
+    the sum of the committed changes. Every ``compact_every`` batches the cells and
+    the changes so far are added up per coordinate and stored as a snapshot.
     """
     spark = lines.sparkSession
     log = CommitLog(spark, out)
@@ -172,8 +176,8 @@ def start_matmul(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     def write(df, batch_id, attempt):
         put(cell_problems(df), attempt, "quarantine", batch_id)
         cells = read_matrix(df)
-        put(matrix.operand(cells, "M"), attempt, "m", batch_id)
-        put(matrix.operand(cells, "N"), attempt, "n", batch_id)
+        put(matrix.combine(matrix.operand(cells, "M")), attempt, "m", batch_id)
+        put(matrix.combine(matrix.operand(cells, "N")), attempt, "n", batch_id)
         dm = spark.read.parquet(f"{attempt}/m")
         dn = spark.read.parquet(f"{attempt}/n")
         old_m = log.read("m", CELL_SCHEMA)
@@ -185,21 +189,29 @@ def start_matmul(lines: DataFrame, out: str, checkpoint: str, available_now: boo
             .agg(F.sum("value").alias("value"))
         )
         put(change, attempt, "product", batch_id)
+        if (batch_id + 1) % compact_every:
+            return {}
+        for part in ("m", "n", "product"):
+            rows = log.read(part, CELL_SCHEMA).unionByName(spark.read.parquet(f"{attempt}/{part}"))
+            put(matrix.combine(rows), attempt, f"{part}-snapshot", batch_id)
+        return {"snapshot": True}
 
     return _start(lines, "append", exactly_once(log, write), checkpoint, available_now, name)
 
 
 def current_product(spark: SparkSession, out: str) -> DataFrame:
-    rows = CommitLog(spark, out).read(
-        "product", "row_idx bigint, col_idx bigint, value double, batch_id bigint"
-    )
-    return rows.groupBy("row_idx", "col_idx").agg(F.sum("value").alias("value"))
+    """The product of all committed cells."""
+    return matrix.combine(CommitLog(spark, out).read("product", CELL_SCHEMA))
 
 
 # Daily new followers with late-row dropping -------------------------------------
 
+EVENT_SCHEMA = "follow_id bigint, user_id string, day date, batch_id bigint"
+
+
 def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_days: int = 3,
-                              available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                              available_now: bool = True, name: str | None = None,
+                              compact_every: int = 10) -> StreamingQuery:
     """Daily new followers from a feed delivered in ``received_at`` order.
 
     A row is late when its ``followed_at`` is more than ``delay_days`` before
@@ -208,7 +220,8 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
     commit record, and rows within a batch are judged against the earlier
     deliveries of the same batch too, so batch sizes do not change the
     result. A day's counts are written to ``final`` once every later row of
-    that day would be late.
+    that day would be late. Its events are then left out of the next snapshot, so a
+    batch reads only the events of days that are still open.
     """
     spark = feed.sparkSession
     log = CommitLog(spark, out)
@@ -225,48 +238,38 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
         kept = stored.where(~F.col("late") & F.col("followed_at").isNotNull()).select(
             "follow_id", F.col("friend").alias("user_id"), feed_ops.utc_day("followed_at").alias("day")
         )
-        # Partitioned by day, so finishing a day reads only that day's files.
-        kept.write.partitionBy("day").parquet(f"{attempt}/events")
+        put(kept, attempt, "events", batch_id)
         top = stored.agg(F.max(F.unix_micros("followed_at"))).first()[0]
         seen = [x for x in (prev_w, top) if x is not None]
         w = max(seen) if seen else None
         # Days that ended at least delay before the watermark can no longer change.
         final_before = None if w is None else (w - delay) // _DAY_MICROS
-        if final_before is not None and (prev_final is None or final_before > prev_final):
-            lo = F.lit(prev_final if prev_final is not None else -(1 << 31))
-            events = _events(log, [attempt])
-            day_no = F.unix_date("day")
-            (
-                events.where((day_no >= lo) & (day_no < F.lit(final_before)))
-                .groupBy("user_id", "day")
-                .agg(F.count_distinct("follow_id").alias("new_followers"))
-                .write.parquet(f"{attempt}/final")
-            )
-        return {"watermark": w, "final_before": final_before if final_before is not None else prev_final}
+        closes = final_before is not None and (prev_final is None or final_before > prev_final)
+        record = {"watermark": w, "final_before": final_before if closes else prev_final}
+        if not closes and (batch_id + 1) % compact_every:
+            return record
+        events = log.read("events", EVENT_SCHEMA).unionByName(spark.read.parquet(f"{attempt}/events"))
+        closed = F.unix_date("day") < F.lit(record["final_before"])
+        if closes:
+            _per_day(events.where(closed)).write.parquet(f"{attempt}/final")
+            record["final"] = True
+        still_open = events.where(~F.coalesce(closed, F.lit(False)))
+        put(still_open.drop("batch_id"), attempt, "events-snapshot", batch_id)
+        return record | {"snapshot": True}
 
     return _start(feed, "append", exactly_once(log, write), checkpoint, available_now, name)
 
 
-def _events(log: CommitLog, pending: list[str] = ()) -> DataFrame:
-    """Kept events of all committed batches (and of ``pending`` attempts).
-
-    Each batch folder is read as its own root, so its ``day=`` partitions are
-    discovered and a filter on ``day`` prunes files.
-    """
-    schema = "follow_id bigint, user_id string, day date"
-    out = log.spark.createDataFrame([], schema)
-    for attempt in [r["attempt"] for r in log.committed()] + list(pending):
-        out = out.unionByName(log.spark.read.schema(schema).parquet(f"{attempt}/events"))
-    return out
+def _per_day(events: DataFrame) -> DataFrame:
+    return events.groupBy("user_id", "day").agg(F.count_distinct("follow_id").alias("new_followers"))
 
 
 def current_daily_new_followers(spark: SparkSession, out: str) -> DataFrame:
     """Counts over every kept event so far (final days and still-open days)."""
-    return (
-        _events(CommitLog(spark, out))
-        .groupBy("user_id", "day")
-        .agg(F.count_distinct("follow_id").alias("new_followers"))
-    )
+    log = CommitLog(spark, out)
+    still_open = _per_day(log.read("events", EVENT_SCHEMA))
+    final = [f"{r['attempt']}/final" for r in log.committed() if r.get("final")]
+    return still_open.unionByName(spark.read.schema(still_open.schema).parquet(*final)) if final else still_open
 
 
 def late_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:

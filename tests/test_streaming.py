@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import graph, text
 from tallyframe.sources.edges import read_edges
 from tallyframe.streaming import jobs
+from tallyframe.streaming.commits import CommitLog, put
 
 SCHEMA = "line_id bigint, file_name string, line_no int, line string"
 
@@ -27,7 +28,7 @@ BATCHES = [["the cat sat", "The Cat"], ["", "a dog; the dog"], ["ΟΔΟΣ cat"],
 
 def test_word_count_stream_with_restart(spark, scratch):
     land(spark, f"{scratch}/landing", BATCHES)
-    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA, files_per_batch=1)
     q = jobs.start_word_count(stream, f"{scratch}/out", f"{scratch}/ckpt", available_now=False, compact_every=2)
     while q.isActive and (q.lastProgress is None or q.lastProgress["batchId"] < 1):
         time.sleep(0.05)
@@ -42,7 +43,7 @@ def test_word_count_stream_with_restart(spark, scratch):
 def test_follower_summary_stream(spark, scratch):
     batches = [["9 1", "9 2", ""], ["10 1", "10 1", "10 10"], ["2 9", "11 9", "5 1", "5 2", "9 3"]]
     land(spark, f"{scratch}/landing", batches)
-    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA, files_per_batch=1)
     for q in jobs.start_follower_summary(stream, f"{scratch}/out", f"{scratch}/ckpt"):
         q.awaitTermination()
     got = jobs.current_follower_summary(spark, f"{scratch}/out").first()
@@ -60,8 +61,8 @@ def test_matmul_stream_matches_batch(spark, scratch):
         rows = [(1000 * i + k, names[k], k + 1, l) for k, l in enumerate(lines)]
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{i:03d}")
         time.sleep(0.02)
-    stream = jobs.landed_rows(spark, f"{folder}/*", SCHEMA)
-    jobs.start_matmul(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    stream = jobs.landed_rows(spark, f"{folder}/*", SCHEMA, files_per_batch=1)
+    jobs.start_matmul(stream, f"{scratch}/out", f"{scratch}/ckpt", compact_every=3).awaitTermination()
     got = {(r.row_idx, r.col_idx): r.value for r in jobs.current_product(spark, f"{scratch}/out").collect()}
     mm = {}
     for a in m:
@@ -77,7 +78,7 @@ def test_matmul_stream_matches_batch(spark, scratch):
 def test_follower_counts_stream_counts_each_line_once(spark, scratch):
     batches = [["1 2", "1 3"], ["   "], ["2 1", "1 4 extra", "7"]]
     land(spark, f"{scratch}/landing", batches)
-    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA, files_per_batch=1)
     for q in jobs.start_follower_counts(stream, f"{scratch}/out", f"{scratch}/ckpt", compact_every=2):
         q.awaitTermination()
     got = {r.user_id: r.followers for r in jobs.current_follower_counts(spark, f"{scratch}/out").collect()}
@@ -106,7 +107,7 @@ def test_daily_new_followers_stream_drops_late_rows(spark, scratch):
         part = rows[b * len(rows) // 4:(b + 1) * len(rows) // 4]
         spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/landing/part-{b:03d}")
         time.sleep(0.02)
-    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", schema)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", schema, files_per_batch=1)
     jobs.start_daily_new_followers(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
     got = {(r.user_id, r.day): r.new_followers for r in jobs.current_daily_new_followers(spark, f"{scratch}/out").collect()}
     kept = {}
@@ -117,3 +118,20 @@ def test_daily_new_followers_stream_drops_late_rows(spark, scratch):
             continue
         kept.setdefault((friend, at.date()), set()).add(fid)
     assert got == {k: len(v) for k, v in kept.items()}
+
+
+def test_records_before_the_newest_snapshot_are_not_opened(spark, scratch, monkeypatch):
+    log = CommitLog(spark, scratch)
+    for batch in range(40):
+        attempt = log.new_attempt(batch)
+        snapshot = batch % 10 == 9
+        values = spark.range(1).selectExpr(f"{batch} AS n")
+        put(values, attempt, "parts", batch)
+        if snapshot:
+            put(spark.range(batch + 1).selectExpr("id AS n"), attempt, "parts-snapshot", batch)
+        log.commit(batch, attempt, snapshot=snapshot)
+    opened = []
+    info = log.info
+    monkeypatch.setattr(log, "info", lambda batch: opened.append(batch) or info(batch))
+    assert sorted(r.n for r in log.read("parts", "n bigint, batch_id bigint").collect()) == list(range(40))
+    assert opened == [39]
