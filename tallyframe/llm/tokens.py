@@ -9,6 +9,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ RANK_BITS = 512
 MAGIC = b"idlevels"
 
 
+def _extend(array: np.ndarray, more: np.ndarray) -> None:
+    """Append in place, which seldom copies a long array."""
+    size = len(array)
+    array.resize(size + len(more), refcheck=False)
+    array[size:] = more
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer that treats white space only as a border between words.
 
@@ -69,8 +77,8 @@ class WordTokenizer:
             slots[new] = np.arange(len(self.slots), len(self.slots) + len(new))
             self.hashes = np.insert(self.hashes, at[new], each[new])
             self.slots = np.insert(self.slots, at[new], slots[new])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in made])])
-            self.ids = np.concatenate([self.ids, np.array([i for ids in made for i in ids], np.uint32)])
+            _extend(self.starts, self.starts[-1] + np.cumsum([len(ids) for ids in made]))
+            _extend(self.ids, np.fromiter(chain.from_iterable(made), np.uint32))
         slots = slots[places]
         counts = self.starts[slots + 1] - self.starts[slots]
         ends = np.concatenate([[0], np.cumsum(counts)])
@@ -231,7 +239,8 @@ def read_documents(folder: str, files: DataFrame) -> DataFrame:
         for row in (r for b in batches for r in b.to_pylist()):
             with system.open_input_file(f"{root}/{row['name']}") as data:
                 tokens = TokenFile(data.read())
-            sums = [zlib.crc32(tokens.document(i).astype("<u4").tobytes()) for i in range(len(tokens.doc_ids))]
+            ids = tokens.ids(0, int(tokens.starts[-1])).astype("<u4")
+            sums = [zlib.crc32(ids[low:high]) for low, high in pairwise(tokens.starts.tolist())]
             columns = [tokens.doc_ids, tokens.starts[:-1] + row["start"], np.diff(tokens.starts), np.array(sums, np.int64)]
             names = ["doc_id", "start", "n_tokens", "ids_crc32"]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
