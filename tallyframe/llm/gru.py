@@ -20,6 +20,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
     return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
 
+def _softmax(x: np.ndarray) -> np.ndarray:
+    x = np.exp(x - x.max(axis=-1, keepdims=True))
+    return x / x.sum(axis=-1, keepdims=True)
+
+
 class GatedModel:
     """Predicts the class of the next symbol, and within a class of single words the word.
 
@@ -56,27 +61,51 @@ class GatedModel:
         new = np.tanh(fresh[:, 2 * HIDDEN :] + reset * back[:, 2 * HIDDEN :])
         return new + keep * (state - new), keep, reset, new, back[:, 2 * HIDDEN :]
 
-    def train(self, text: np.ndarray, rate: float = 4e-3) -> None:
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.reshape(-1) for w in self.weights.values()])
+
+    def set_flat(self, row: np.ndarray) -> None:
+        """Take over weights that ``flat`` gave."""
+        at = 0
+        for k, w in self.weights.items():
+            self.weights[k] = row[at : at + w.size].reshape(w.shape).astype(np.float32)
+            at += w.size
+
+    def train(
+        self,
+        text: np.ndarray,
+        begin: float = 0.0,
+        end: float = 1.0,
+        passes: int | None = None,
+        width: int = STREAMS,
+        rate: float = 4e-3,
+    ) -> None:
         """Fit by truncated back-propagation on symbols of whole documents, each closed by symbol 0.
 
-        The text is read twice, and a short one more often, up to ten times.
+        Without ``passes`` the text is read twice, and a short one more often, up
+        to ten times. The rate falls as training goes on; ``begin`` and ``end``
+        say which part of the whole training this call is. ``width`` streams are
+        trained side by side. The last one is
+        filled up from the start of the text, so no word is left out.
         """
-        steps = len(text) // STREAMS
+        width = min(width, max(len(text) // 2, 1))
+        steps = -(-len(text) // width)
         if steps < 2:
             return
-        streams = text[: steps * STREAMS].reshape(STREAMS, steps).T
+        streams = np.resize(text, steps * width).reshape(width, steps).T
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         windows = -(-(steps - 1) // WINDOW)
-        passes = min(10, max(2, 400 // windows))
+        passes = passes or min(10, max(2, 400 // windows))
         done, total = 0, passes * windows
         for _ in range(passes):
-            state = np.zeros((STREAMS, HIDDEN), np.float32)
+            state = np.zeros((width, HIDDEN), np.float32)
             for at in range(0, steps - 1, WINDOW):
                 seen, ahead = streams[at : at + WINDOW], streams[at + 1 : at + WINDOW + 1]
                 slopes, state = self._slopes(seen[: len(ahead)], ahead, state)
                 done += 1
-                speed = rate * (1 - 0.9 * done / total)
+                speed = rate * (1 - 0.9 * (begin + (end - begin) * done / total))
                 for k, slope in slopes.items():
                     first[k] += 0.1 * (slope - first[k])
                     second[k] += 0.01 * (slope * slope - second[k])
@@ -97,32 +126,38 @@ class GatedModel:
         target = ahead.reshape(-1)
         n = np.float32(len(target))
         slopes = {}
-        wrong = np.exp(_log_softmax(out @ w["class"] + w["class_bias"]))
+        wrong = _softmax(out @ w["class"] + w["class_bias"])
         wrong[np.arange(len(target)), self.classes[target]] -= 1
         wrong /= n
         slopes["class"], slopes["class_bias"] = out.T @ wrong, wrong.sum(axis=0)
         back = wrong @ w["class"].T
         slopes["word"], slopes["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
         for group, rows in self._by_class(target):
-            wrong = np.exp(_log_softmax(out[rows] @ w["word"][group] + w["word_bias"][group]))
+            wrong = _softmax(out[rows] @ w["word"][group] + w["word_bias"][group])
             wrong[np.arange(len(rows)), target[rows] % self.width] -= 1
             wrong /= n
             slopes["word"][group], slopes["word_bias"][group] = out[rows].T @ wrong, wrong.sum(axis=0)
             back[rows] += wrong @ w["word"][group].T
         back = back.reshape(len(seen), -1, HIDDEN)
-        slopes["input"], slopes["state"] = np.zeros_like(w["input"]), np.zeros_like(w["state"])
+        raw = np.empty((*seen.shape, 3 * HIDDEN), np.float32)
         later = np.zeros_like(state)
         for t in range(len(seen) - 1, -1, -1):
             before, keep, reset, new, old, _ = kept[t]
             slope = back[t] + later
             inner = slope * (1 - keep) * (1 - new * new)
-            raw = np.concatenate(
-                [slope * (before - new) * keep * (1 - keep), inner * old * reset * (1 - reset), inner], axis=1
-            )
-            np.add.at(slopes["input"], seen[t], raw)
-            raw[:, 2 * HIDDEN :] *= reset
-            slopes["state"] += before.T @ raw
-            later = (slope * keep + raw @ w["state"].T) * (seen[t] != 0)[:, None]
+            raw[t, :, :HIDDEN] = slope * (before - new) * keep * (1 - keep)
+            raw[t, :, HIDDEN : 2 * HIDDEN] = inner * old * reset * (1 - reset)
+            raw[t, :, 2 * HIDDEN :] = inner * reset
+            later = (slope * keep + raw[t] @ w["state"].T) * (seen[t] != 0)[:, None]
+            kept[t] = before, inner
+        befores, inners = (np.stack(x).reshape(-1, HIDDEN) for x in zip(*kept, strict=True))
+        raw = raw.reshape(-1, 3 * HIDDEN)
+        slopes["state"] = befores.T @ raw
+        raw[:, 2 * HIDDEN :] = inners
+        order = np.argsort(seen.reshape(-1), kind="stable")
+        symbols, starts = np.unique(seen.reshape(-1)[order], return_index=True)
+        slopes["input"] = np.zeros_like(w["input"])
+        slopes["input"][symbols] = np.add.reduceat(raw[order], starts, axis=0)
         size = np.sqrt(sum(float((s * s).sum()) for s in slopes.values()))
         return {k: s * np.float32(min(1, 1 / (size + 1e-9))) for k, s in slopes.items()}, state
 

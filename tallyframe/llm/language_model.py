@@ -7,13 +7,13 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.gru import GatedModel
-from tallyframe.llm.prefix import random_key
 from tallyframe.llm.textarrays import MOST_BYTES, Words, mix, slices, words
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
@@ -24,8 +24,12 @@ MODEL_WORDS, CLASS_WORDS = 2048, 64
 ENDINGS = 32
 #: Most frequent words whose counts every task has; the rest are joined.
 COMMON_WORDS = 300_000
-#: Words that the network is trained on, about.
-SAMPLE_WORDS = 1_500_000
+#: Rounds of training on large tables; between rounds the tasks' weights are averaged.
+ROUNDS = 8
+#: Words that a task should at least have in a round, and text streams it trains side by side.
+ROUND_WORDS, ROUND_STREAMS = 250_000, 128
+#: Pieces in which weights are averaged.
+WEIGHT_PARTS = 16
 #: Words scored side by side in a task.
 RUN_WORDS = 4_000_000
 #: Stands for the end of a document.
@@ -83,11 +87,10 @@ def _least_common(counts: DataFrame) -> int:
 
 
 def fit_language_model(docs: DataFrame) -> LanguageModel:
-    """Count all words of ``docs`` (``doc_id, text``) and train the network on a sample.
+    """Count all words of ``docs`` (``doc_id, text``) and train the network on all of them.
 
-    The counts cover every document. The network, of a fixed size, is trained on
-    the driver with documents chosen at random by their id, about
-    ``SAMPLE_WORDS`` words in all. Words are told apart by 64-bit hashes.
+    The network has a fixed size and is trained in tasks; see ``_train``. Words
+    are told apart by 64-bit hashes.
     """
     work = run_dir(docs.sparkSession, "language-model")
     counted = docs.select("text").mapInArrow(_count, "word bigint, ending int, n bigint")
@@ -111,21 +114,70 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     heads[: min(len(n), MODEL_WORDS)] = n[:MODEL_WORDS]
     network = GatedModel(np.concatenate([heads, sums - 0.5]), MODEL_WORDS, CLASS_WORDS)
 
-    def symbols_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            text = model_part.encode(words(batch.column("text")))[1]
-            yield pa.RecordBatch.from_arrays([pa.array([text.tobytes()])], ["symbols"])
-
-    model_part = _portable(model)
-    share = min(1.0, SAMPLE_WORDS / max(total, 1))
-    chosen = docs.where(random_key(F.coalesce("doc_id", F.lit(0))) <= F.lit(int(share * (2**63 - 1024))))
-    parts = chosen.select("text").mapInArrow(symbols_of, "symbols binary").collect()
-    if parts:
-        network.train(np.frombuffer(b"".join(bytes(p[0]) for p in parts), np.int32)[: 2 * SAMPLE_WORDS])
-    model.network = network
+    model.network = _train(network, docs, model, f"{work}/symbols")
     return model
 
 
+def _symbols(model: LanguageModel, rounds: int):
+    """The symbols of whole documents, dealt out to the rounds in turn."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = 0
+        for batch in slices(batches, size=MOST_BYTES):
+            _, symbols, _, _, lengths = model.encode(words(batch.column("text")))
+            turn = (first + np.arange(len(lengths))) % rounds
+            first += len(lengths)
+            owner = np.repeat(turn, lengths)
+            own = np.unique(turn)
+            texts = [symbols[owner == r].astype(np.int16).tobytes() for r in own]
+            yield pa.RecordBatch.from_arrays([pa.array(own, pa.int32()), pa.array(texts)], ["round", "symbols"])
+
+    return run
+
+
+def _trained(network: GatedModel, **how):
+    """Weights after training on a task's symbols, in parts, with the number of symbols."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text = np.frombuffer(b"".join(s.as_py() for b in batches for s in b.column("symbols")), np.int16)
+        if len(text):
+            network.train(text, **how)
+            parts = [p.tobytes() for p in np.array_split(network.flat(), WEIGHT_PARTS)]
+            columns = [pa.array(np.arange(WEIGHT_PARTS, dtype=np.int32)), pa.array([len(text)] * WEIGHT_PARTS), pa.array(parts)]
+            yield pa.RecordBatch.from_arrays(columns, ["part", "n", "weights"])
+
+    return run
+
+
+def _mean(group: pd.DataFrame) -> pd.DataFrame:
+    rows = sum(np.frombuffer(w, np.float32) * float(n) for w, n in zip(group["weights"], group["n"], strict=True))
+    mean = (rows / group["n"].sum()).astype(np.float32)
+    return pd.DataFrame({"part": group["part"].iloc[:1], "n": [group["n"].sum()], "weights": [mean.tobytes()]})
+
+
+def _train(network: GatedModel, docs: DataFrame, model: LanguageModel, path: str) -> GatedModel:
+    """Train the network on every document of ``docs``.
+
+    Each document belongs to one round. In a round every task trains a copy of
+    the network on its documents of that round; the next round starts from the
+    mean of the copies, weighted by their words. Only weights reach the driver.
+    A table too small for several rounds is read by one task, more than once.
+    """
+    tasks = model.total // (ROUNDS * ROUND_WORDS)
+    rounds = ROUNDS if tasks else 1
+    encoded = docs.select("text").mapInArrow(_symbols(_portable(model), rounds), "round int, symbols binary")
+    texts = store(encoded, path)
+    schema = "part int, n bigint, weights binary"
+    for r in range(rounds):
+        how = {"begin": r / rounds, "end": (r + 1) / rounds, "passes": 1, "width": ROUND_STREAMS} if tasks else {}
+        own = texts.where(F.col("round") == r).select("symbols")
+        copies = own.coalesce(max(tasks, 1)).mapInArrow(_trained(network, **how), schema)
+        means = copies.groupBy("part").applyInPandas(_mean, schema).collect()
+        if means:
+            network.set_flat(np.frombuffer(b"".join(bytes(m["weights"]) for m in sorted(means)), np.float32))
+    return network
+
+
 def _portable(model: LanguageModel) -> LanguageModel:
     """The model without its table, to send to tasks."""
     return LanguageModel(**{**vars(model), "counts": None})

@@ -65,6 +65,28 @@ def test_state_goes_through_the_whole_document(monkeypatch):
     assert np.allclose(model.score(text, lengths), alone, rtol=1e-4)
 
 
+def test_network_is_trained_on_every_document(spark, texts, monkeypatch):
+    monkeypatch.setattr(language_model, "ROUND_WORDS", 300)
+    monkeypatch.setattr(language_model, "ROUNDS", 4)
+    seen = spark.sparkContext.accumulator(0)
+    train = gru.GatedModel.train
+
+    def counted(self, text, **how):
+        seen.add(len(text))
+        train(self, text, **how)
+
+    fitted = language_model._trained
+
+    def trained(network, **how):
+        network.train = counted.__get__(network)
+        return fitted(network, **how)
+
+    monkeypatch.setattr(language_model, "_trained", trained)
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    model = language_model.fit_language_model(df)
+    assert seen.value == model.total == sum(len(tokens(t)) for t in texts)
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert language_model.score_documents(df, language_model.fit_language_model(df)).count() == 0
