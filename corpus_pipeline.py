@@ -24,8 +24,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return minhash.drop_near_duplicates(docs)
+    """One document of each group of near duplicates, the one with the smallest id.
+
+    Documents that share 80% of their shingles count as near duplicates; 30 bands
+    miss fewer than one in 100,000 pairs that are just as alike as that.
+    """
+    return minhash.drop_near_duplicates(docs, percent=80, bands=30)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

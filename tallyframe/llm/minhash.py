@@ -214,10 +214,10 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, bands: int = BANDS) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest id of each group stays.
 
     All columns are returned unchanged. Rows with a null ``doc_id`` stay.
     """
-    gone = near_duplicates(docs, percent).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
+    gone = near_duplicates(docs, percent, bands=bands).where(~F.col("kept")).select(F.col("doc_id").alias("_gone"))
     return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")

@@ -6,6 +6,7 @@ import re
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tallyframe.llm import minhash
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -71,3 +72,12 @@ def test_signature_agreement_estimates_similarity():
     hasher = minhash.CirculantMinHash(512)
     agree = (hasher.signature(a) == hasher.signature(b)).mean()
     assert abs(agree - 896 / 1096) < 0.08
+
+
+def test_pipeline_drops_documents_that_are_four_fifths_alike(spark):
+    # Invented words; 100 shingles each, of which 90 are shared: 90 / 110 = 0.82.
+    first = [f"w{i}" for i in range(104)]
+    second = first[:94] + [f"v{i}" for i in range(10)]
+    docs = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert minhash.drop_near_duplicates(docs).count() == 2
