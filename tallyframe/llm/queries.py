@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import embeddings, language_model, minhash, mixing, packing, sharding, tokens, toxicity
+from tallyframe.llm import decontamination, embeddings, language_model, minhash, mixing, packing, sharding, tokens, toxicity
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
 from tallyframe.sources.lines import load_table
@@ -68,6 +68,20 @@ def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return mixing.mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items, and how many of their words."""
+    docs, items = load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark")
+    return decontamination.find_passages(docs, items).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.coalesce(F.array_max(F.col("matches.words")), F.lit(0)).alias("longest_match"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents with nearly the same text."""
     return minhash.near_duplicates(load_table(spark, sf_dir, "documents"))
