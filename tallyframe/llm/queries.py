@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm import decontamination, embeddings, language_model, minhash, mixing, packing, sharding, tokens, toxicity
+from tallyframe.llm import decontamination, embeddings, language_model, minhash, mixing, packing, phrases, sharding, tokens, toxicity
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
 from tallyframe.sources.lines import load_table
@@ -92,6 +92,11 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return embeddings.near_vectors(load_table(spark, sf_dir, "embeddings"))
 
 
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 firmest phrases of each language."""
+    return phrases.collocations(load_table(spark, sf_dir, "documents"))
+
+
 def token_files(spark: SparkSession, sf_dir: str, tokenizer: str | None = None, end_id: int = 1) -> DataFrame:
     """Write all documents as token ids and read every document back from the files."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
