@@ -44,8 +44,8 @@ def render_double(c: Column | str) -> Column:
     Whole values (``-0.0`` included) print as integers without a point or an
     exponent. Other values print as the shortest decimal that reads back as
     the same double: plainly when the magnitude is at least 1e-4, otherwise as
-    a mantissa, ``e-`` and a two-digit exponent (``1e-05``). A few powers of two,
-    2^-77 for one, get one digit more than they need. NaN and infinity fail the job.
+    a mantissa, ``e-`` and a two-digit exponent (``1e-05``). NaN and
+    infinity fail the job.
     """
     v = _col(c)
     whole = F.coalesce(
@@ -58,7 +58,14 @@ def render_double(c: Column | str) -> Column:
     java = v.cast("string")
     digits = F.regexp_replace(F.regexp_replace(java, "E.*", ""), r"^-?[0.]+|[-.]", "")
     shorter = F.format_string("%.15e", v)
-    text = F.when((F.length(digits) > 16) & (shorter.try_cast("double") == v), shorter).otherwise(java)
+    # For a power of two, the next decimal away from zero may read back too, and end in a zero,
+    # or read back where the nearest does not.
+    step = F.signum(v).cast("decimal(1,0)") * F.lit("1e-15").cast("decimal(16,15)")
+    following = (F.substring_index(shorter, "e", 1).try_cast("decimal(17,15)") + step).cast("string")
+    following = F.concat(following, F.lit("e"), F.substring_index(shorter, "e", -1))
+    also = following.try_cast("double") == v
+    short = F.when(also & following.contains("0e"), following).when(shorter.try_cast("double") == v, shorter).when(also, following)
+    text = F.when(F.length(digits) > 15, F.coalesce(short, java)).otherwise(java)
 
     def plain(precision: str) -> Column:
         return F.regexp_replace(text.try_cast(precision).cast("string"), r"0+$", "")

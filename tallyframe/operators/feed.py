@@ -7,10 +7,11 @@ evenly, before any count by the (skewed) followed user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.graph import graph_summary
+from tallyframe.operators.ordering import count_before, max_before
 
 _DAY_MICROS = 86_400_000_000
 
@@ -73,8 +74,6 @@ def mark_late(feed: DataFrame, delay_days: int = 3, order_col: str = "received_a
     delivery time; the running maximum over delivery times is then a
     distributed prefix scan (:func:`tallyframe.operators.ordering.max_before`).
     """
-    from tallyframe.operators.ordering import max_before
-
     delay = delay_days * _DAY_MICROS
     df = feed.withColumn("_t", F.unix_micros(F.col(order_col))).withColumn(
         "_e", F.unix_micros(F.col(event_col))
@@ -91,3 +90,39 @@ def mark_late(feed: DataFrame, delay_days: int = 3, order_col: str = "received_a
         )
         .drop("_t", "_e", "_w")
     )
+
+
+def followers_at_follow(feed: DataFrame) -> DataFrame:
+    """``follow_id, user_id, followers_before``: followers that an account had when each follow happened.
+
+    Follows at the same instant do not count for each other. Events without
+    ``followed_at`` are left out.
+    """
+    events = distinct_events(feed.where(F.col("followed_at").isNotNull()).select("follow_id", "friend", "followed_at"))
+    return count_before(events, "friend", "followed_at", "followers_before").select(
+        "follow_id", F.col("friend").alias("user_id"), "followers_before"
+    )
+
+
+def bursts(follows: DataFrame, gap_micros: int) -> DataFrame:
+    """``user_id, first_follow, last_follow, new_followers``: follows of one account without a longer gap.
+
+    ``follows`` has these columns too: a single follow is a burst of one, and bursts found
+    earlier can be continued. Follows in the same period of ``gap_micros`` always
+    belong together, so they are added up first, combined map-side. What remains of
+    an account, however popular, is a row per period.
+    """
+    joined = [F.min("first_follow").alias("first_follow"), F.max("last_follow").alias("last_follow")]
+    joined.append(F.sum("new_followers").alias("new_followers"))
+    start, end = F.unix_micros("first_follow"), F.unix_micros("last_follow")
+    periods = follows.groupBy("user_id", F.floor(start / gap_micros).alias("_period")).agg(*joined)
+    own = Window.partitionBy("user_id").orderBy("_period")
+    reached = F.max(end).over(own.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(start - reached > gap_micros, F.lit(True)).cast("int")
+    return (
+        periods.withColumn("_starts", starts)
+        .withColumn("_burst", F.sum("_starts").over(own))
+        .groupBy("user_id", "_burst")
+        .agg(*joined)
+        .drop("_burst")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import sketches, text
+from tallyframe.operators import search, sketches, text
 from tallyframe.operators.feed import utc_day
 from tallyframe.plans.common import quarantine, store
 from tallyframe.session import run_dir
@@ -128,6 +128,13 @@ def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return text.pair_lift(store(text.word_pairs(_lines(spark, folder)), f"{out}/pairs"))
 
 
+def search_lines(
+    spark: SparkSession, folder: str, searches: tuple[str, ...] = ("lo mor", "Straße", "ÉCOLIER 2026 x²", "ΟΔΟΣ"), k: int = 10
+) -> DataFrame:
+    """The ``k`` lines that match each search text best, ranked by BM25."""
+    return search.search_lines(_lines(spark, folder), list(searches), k)
+
+
 def word_weights_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """How characteristic each word is of its file (TF-IDF)."""
     out = run_dir(spark, "word_weights_per_file")

@@ -31,6 +31,11 @@ def feed_daily_new_followers(spark: SparkSession, folder: str) -> DataFrame:
     return ops.daily_new_followers(_feed(spark, folder))
 
 
+def followers_at_follow(spark: SparkSession, folder: str) -> DataFrame:
+    """For each follow event, how many followers the account had at that moment."""
+    return ops.followers_at_follow(_feed(spark, folder))
+
+
 def merge_events(spark: SparkSession, batch: DataFrame, target_path: str, buckets: int = 64) -> int:
     """Upsert ``batch`` into the stored edge table at ``target_path`` by ``follow_id``.
 

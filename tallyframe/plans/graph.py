@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import graph, sketches, text
+from tallyframe.operators import graph, reach, sketches, text
 from tallyframe.operators.feed import utc_day
 from tallyframe.plans.common import quarantine, store
 from tallyframe.session import run_dir
@@ -174,6 +174,16 @@ def follower_walk_counts(spark: SparkSession, folder: str, max_hops: int = 3) ->
     return graph.walk_counts(edges_with_follower(_lines(spark, folder)), max_hops)
 
 
+def reach_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that a post of each user can reach in one to six steps, estimated."""
+    return reach.reach_estimates(edges_with_follower(_lines(spark, folder)))
+
+
+def audience_overlap(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """How far the audiences of the ``k`` most followed users overlap, estimated for each pair."""
+    return reach.audience_overlap(parse_edges(_lines(spark, folder)), k)
+
+
 def follower_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the follow graph with damping 0.85, stored as a table."""
     out = run_dir(spark, "follower_pagerank")

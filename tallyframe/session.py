@@ -49,6 +49,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder another name on the same file system."""
+    fs, source = _fs_and_path(spark, path)
+    if not fs.rename(source, _fs_and_path(spark, to)[1]):
+        raise OSError(f"cannot rename {path} to {to}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The fully qualified form of ``path`` (scheme and authority included)."""
     fs, jpath = _fs_and_path(spark, path)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.session import path_exists, qualified
-
-# Destinations written by this process; only these may be replaced.
-_WRITTEN_HERE: set[str] = set()
+from tallyframe.session import move, path_exists, qualified
 
 
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,20 +32,17 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def _check_destination(df: DataFrame, path: str, replace: bool) -> str:
+def _check_destination(df: DataFrame, path: str, replace: bool) -> bool:
+    """Refuse a destination that must stay as it is; returns whether there is one to replace."""
     spark = df.sparkSession
     target = qualified(spark, path).rstrip("/") + "/"
-    for f in df.inputFiles():
-        if qualified(spark, f).startswith(target):
-            raise ValueError(f"refusing to write into {path}: it holds this job's input {f}")
-    if path_exists(spark, path):
-        if not replace:
-            raise FileExistsError(f"refusing to write into existing {path}; pass replace=True")
-        if target not in _WRITTEN_HERE:
-            raise FileExistsError(
-                f"refusing to replace {path}: it was not written by this process"
-            )
-    return target
+    for folder in {unquote(file).rsplit("/", 1)[0] for file in df.inputFiles()}:
+        if f"{qualified(spark, folder)}/".startswith(target):
+            raise ValueError(f"refusing to write into {path}: it holds this job's input in {folder}")
+    exists = path_exists(spark, path)
+    if exists and not replace:
+        raise FileExistsError(f"refusing to write into existing {path}; pass replace=True")
+    return exists
 
 
 def write_lines(
@@ -60,18 +56,24 @@ def write_lines(
     """Write one text line per row of ``column`` as UTF-8, without quoting.
 
     With ``single_file`` the output is one part file, with its lines in the order
-    of the ``order_by`` columns; the task that writes it sorts them. An existing destination is refused unless ``replace`` is set and it
-    was written earlier by this process; a destination holding the input of
-    ``df`` is always refused.
+    of the ``order_by`` columns; the task that writes it sorts them.
+
+    An existing destination is refused unless ``replace`` is set; one that holds the
+    input of ``df`` is always refused. Replacing deletes nothing: once the new output is
+    complete, the earlier one is renamed to ``<path>-replaced-<number>``.
     """
-    target = _check_destination(df, path, replace)
+    existing = _check_destination(df, path, replace)
     if single_file:
         df = df.repartition(1)
     if order_by:
         df = df.sortWithinPartitions(*order_by)
     out = df.select(F.col(column).cast("string").alias("value"))
-    out.write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path)
-    _WRITTEN_HERE.add(target)
+    place, number = path.rstrip("/"), uuid4().hex[:12]
+    written = f"{place}-new-{number}" if existing else path
+    out.write.option("lineSep", "\n").text(written)
+    if existing:
+        move(df.sparkSession, place, f"{place}-replaced-{number}")
+        move(df.sparkSession, written, place)
 
 
 def read_line_table(spark: SparkSession, paths: str | list[str]) -> DataFrame:

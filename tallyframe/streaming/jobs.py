@@ -209,6 +209,19 @@ def current_product(spark: SparkSession, out: str) -> DataFrame:
 EVENT_SCHEMA = "follow_id bigint, user_id string, day date, batch_id bigint"
 
 
+def _judged(df: DataFrame, batch_id: int, attempt: str, last: dict | None, delay_days: int) -> tuple[DataFrame, int | None]:
+    """A batch with a ``late`` column, as stored, and the greatest event time so far; late rows are reported.
+
+    ``last`` is the record of the batch before, which names the greatest event time until then.
+    """
+    before = last["watermark"] if last else None
+    put(feed_ops.mark_late(df, delay_days, initial=before), attempt, "marked", batch_id)
+    stored = df.sparkSession.read.parquet(f"{attempt}/marked")
+    stored.where("late").drop("late", "batch_id").write.parquet(f"{attempt}/late")
+    seen = [t for t in (before, stored.agg(F.max(F.unix_micros("followed_at"))).first()[0]) if t is not None]
+    return stored, max(seen, default=None)
+
+
 def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_days: int = 3,
                               available_now: bool = True, name: str | None = None,
                               compact_every: int = 10) -> StreamingQuery:
@@ -229,19 +242,12 @@ def start_daily_new_followers(feed: DataFrame, out: str, checkpoint: str, delay_
 
     def write(df, batch_id, attempt):
         last = log.last()
-        prev_w = last["watermark"] if last else None
         prev_final = last["final_before"] if last else None
-        marked = feed_ops.mark_late(df, delay_days, initial=prev_w)
-        put(marked, attempt, "marked", batch_id)
-        stored = spark.read.parquet(f"{attempt}/marked")
-        stored.where("late").drop("late", "batch_id").write.parquet(f"{attempt}/late")
+        stored, w = _judged(df, batch_id, attempt, last, delay_days)
         kept = stored.where(~F.col("late") & F.col("followed_at").isNotNull()).select(
             "follow_id", F.col("friend").alias("user_id"), feed_ops.utc_day("followed_at").alias("day")
         )
         put(kept, attempt, "events", batch_id)
-        top = stored.agg(F.max(F.unix_micros("followed_at"))).first()[0]
-        seen = [x for x in (prev_w, top) if x is not None]
-        w = max(seen) if seen else None
         # Days that ended at least delay before the watermark can no longer change.
         final_before = None if w is None else (w - delay) // _DAY_MICROS
         closes = final_before is not None and (prev_final is None or final_before > prev_final)
@@ -272,6 +278,60 @@ def current_daily_new_followers(spark: SparkSession, out: str) -> DataFrame:
     return still_open.unionByName(spark.read.schema(still_open.schema).parquet(*final)) if final else still_open
 
 
+# Bursts of follows ------------------------------------------------------------
+
+BURST_SCHEMA = (
+    "follow_id bigint, user_id string, first_follow timestamp, last_follow timestamp, new_followers bigint, batch_id bigint"
+)
+
+
+def start_follow_bursts(feed: DataFrame, out: str, checkpoint: str, gap_minutes: int = 10, delay_days: int = 3,
+                        available_now: bool = True, name: str | None = None) -> StreamingQuery:
+    """Bursts of follows: runs of follows of one account with no gap above ``gap_minutes``.
+
+    The feed arrives in ``received_at`` order; late rows are judged and reported as in
+    :func:`start_daily_new_followers`. A burst is written to ``final`` once every row
+    that could still extend it would be late. A batch carries over the events of the last
+    ``delay_days``, by their ids, so that copies delivered again do not count, and
+    what is older of a burst that may go on as one row. So what is kept does not grow
+    with the feed, even if an account's burst never ends.
+    """
+    spark = feed.sparkSession
+    log = CommitLog(spark, out)
+    gap = gap_minutes * 60_000_000
+
+    def write(df, batch_id, attempt):
+        stored, w = _judged(df, batch_id, attempt, log.last(), delay_days)
+        at = F.col("followed_at")
+        new = stored.where(~F.col("late") & at.isNotNull()).select(
+            "follow_id", F.col("friend").alias("user_id"), at.alias("first_follow"), at.alias("last_follow"),
+            F.lit(1).cast("bigint").alias("new_followers"),
+        )
+        before = log.read("open", BURST_SCHEMA).drop("batch_id")
+        single = before.where("follow_id is not null").unionByName(new).dropDuplicates(["follow_id"])
+        # Rows from this time on can still arrive.
+        edge = F.lit(None if w is None else w - delay_days * _DAY_MICROS).cast("bigint")
+        old = F.coalesce(F.unix_micros("first_follow") < edge, F.lit(False))
+        started = before.where("follow_id is null").unionByName(single.where(old)).drop("follow_id")
+        put(feed_ops.bursts(started, gap), attempt, "old", batch_id)
+        found = spark.read.parquet(f"{attempt}/old").drop("batch_id")
+        over = F.unix_micros("last_follow") + gap < edge
+        found.where(over).write.parquet(f"{attempt}/final")
+        going_on = found.where(~over).withColumn("follow_id", F.lit(None).cast("bigint"))
+        put(single.where(~old).unionByName(going_on), attempt, "open-snapshot", batch_id)
+        return {"watermark": w, "snapshot": True}
+
+    return _start(feed, "append", exactly_once(log, write), checkpoint, available_now, name)
+
+
+def current_follow_bursts(spark: SparkSession, out: str, gap_minutes: int = 10) -> DataFrame:
+    """All bursts so far: those that can no longer change, and those still open."""
+    log = CommitLog(spark, out)
+    still_open = feed_ops.bursts(log.read("open", BURST_SCHEMA), gap_minutes * 60_000_000)
+    final = [f"{r['attempt']}/final" for r in log.committed()]
+    return still_open.unionByName(spark.read.schema(still_open.schema).parquet(*final)) if final else still_open
+
+
 def late_rows(spark: SparkSession, out: str, schema: StructType) -> DataFrame:
     """The rows dropped as late so far."""
     paths = [f"{r['attempt']}/late" for r in CommitLog(spark, out).committed()]

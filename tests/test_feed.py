@@ -73,3 +73,35 @@ def test_merging_an_empty_feed_gives_an_empty_table(spark, scratch):
     schema = "follow_id bigint, friend string, follower string, followed_at timestamp, received_at timestamp"
     spark.createDataFrame([], schema).write.parquet(f"{scratch}/follows.parquet")
     assert feed_merge_edges(spark, scratch).count() == 0
+
+
+def test_followers_at_follow_against_brute_force(spark):
+    rows = make_feed()
+    found = {r.follow_id: (r.user_id, r.followers_before) for r in feed.followers_at_follow(spark.createDataFrame(rows, SCHEMA)).collect()}
+    events = {(r[0], r[1], r[3]) for r in rows if r[3] is not None}
+    assert found == {i: (user, sum(u == user and t < at for _, u, t in events)) for i, user, at in events}
+
+
+def test_bursts_end_after_a_gap_above_ten_minutes(spark):
+    rnd = random.Random(5)
+    times = {"100": [T0 + dt.timedelta(seconds=rnd.randrange(200_000)) for _ in range(700)], "7": [], "8": [T0]}
+    times["7"] = [T0 + dt.timedelta(minutes=m) for m in (0, 10, 20, 31)] + [T0 + dt.timedelta(minutes=41, microseconds=1)]
+    rows = [(user, at, at, 1) for user, own in times.items() for at in own]
+    df = spark.createDataFrame(rows, "user_id string, first_follow timestamp, last_follow timestamp, new_followers bigint")
+    want = []
+    for user, own in times.items():
+        runs = []
+        for at in sorted(own):
+            if runs and at - runs[-1][-1] <= dt.timedelta(minutes=10):
+                runs[-1].append(at)
+            else:
+                runs.append([at])
+        want += [(user, run[0], run[-1], len(run)) for run in runs]
+    columns = ("user_id", "first_follow", "last_follow", "new_followers")
+    found = feed.bursts(df, 600_000_000).select(*columns)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    # Bursts of the first day go on when later follows are added.
+    day = T0 + dt.timedelta(days=1)
+    early = feed.bursts(df.where(F.col("first_follow") < F.lit(day)), 600_000_000)
+    both = early.select(*columns).unionByName(df.where(F.col("first_follow") >= F.lit(day)))
+    assert sorted(map(tuple, feed.bursts(both, 600_000_000).select(*columns).collect())) == sorted(want)

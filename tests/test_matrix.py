@@ -1,4 +1,6 @@
 import math
+import os
+import random
 
 import pytest
 from conftest import lines_df
@@ -163,7 +165,7 @@ def test_hot_inner_index_is_paired_by_many_tasks(spark, all_partitions):
 
 
 def test_powers_of_two_print_as_short_as_they_can(spark):
-    values = [2.0**-n for n in range(1, 80) if n != 77]
+    values = [sign * 2.0**-n for n in range(1, 1023) for sign in (1, -1)]
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", render_double("v").alias("t")).collect()
     assert [r.t for r in rows] == [repr(r.v) for r in rows]
 
@@ -189,3 +191,37 @@ def test_singular_values_of_zeros_and_of_nothing(spark):
     zeros = spark.createDataFrame([(1, 1, 2.0), (1, 1, -2.0), (5, 2, 0.0)], schema)
     assert [tuple(r) for r in ops.singular_values(zeros).collect()] == [(1, 0.0, None), (2, 0.0, None)]
     assert ops.singular_values(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_repeated_coordinates_are_added_up(spark):
+    cells = [(1, 1, 2.0), (1, 1, -2.0), (1, 2, 0.5), (2, 1, 3.0), (1, 2, 0.25), (1, 1, 4.0)]
+    found = ops.sum_cells(spark.createDataFrame(cells, "row_idx bigint, col_idx bigint, value double")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 4.0, 3), (1, 2, 0.75, 2), (2, 1, 3.0, 1)]
+
+
+def test_staged_product_is_rebuilt_after_a_stop(spark, scratch, monkeypatch):
+    from tallyframe.plans import matrix as plans
+
+    rnd = random.Random(9)
+    m, n = ([(rnd.randrange(6), rnd.randrange(5), float(rnd.randrange(-3, 4))) for _ in range(40)] for _ in "mn")
+    schema = "row_idx bigint, col_idx bigint, value double"
+    left, right = spark.createDataFrame(m, schema), spark.createDataFrame(n, schema)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(plans, "write_marker", stop)
+        with pytest.raises(KeyboardInterrupt):
+            plans.stage_partial_products(spark, left, right, f"{scratch}/stage")
+    with pytest.raises(FileNotFoundError):
+        plans.sum_stage(spark, f"{scratch}/stage")
+    want = {}
+    for i, j, a in m:
+        for j2, k, b in n:
+            if j == j2:
+                want[i, k] = want.get((i, k), 0.0) + a * b
+    for _ in range(2):
+        found = plans.staged_product(spark, left, right, f"{scratch}/stage").collect()
+        assert {(r.row_idx, r.col_idx): r.value for r in found} == want
+    assert len([name for name in os.listdir(f"{scratch}/stage") if name.startswith("attempt-")]) == 2

@@ -27,11 +27,20 @@ def test_text_round_trip_and_refusal(spark, scratch):
         write_lines(again, os.path.join(out), replace=True)
 
 
-def test_replace_refuses_folders_not_written_here(spark, scratch):
-    other = os.path.join(scratch, "someone-else")
-    os.makedirs(other)
-    with pytest.raises(FileExistsError):
-        write_lines(lines_df(spark, ["x"]), other, replace=True)
+def test_replacing_keeps_the_earlier_output_under_another_name(spark, scratch):
+    # A folder that another process wrote, and an input whose name needs escaping.
+    earlier = os.path.join(scratch, "out")
+    os.makedirs(earlier)
+    with open(os.path.join(earlier, "notes.txt"), "w") as file:
+        file.write("earlier")
+    source = os.path.join(scratch, "in put (1)")
+    write_lines(lines_df(spark, ["x"]), source)
+    write_lines(read_lines(spark, source), earlier, replace=True)
+    assert [r.line for r in read_lines(spark, earlier).collect()] == ["x"]
+    (kept,) = [name for name in os.listdir(scratch) if name.startswith("out-replaced-")]
+    assert open(os.path.join(scratch, kept, "notes.txt")).read() == "earlier"
+    with pytest.raises(ValueError):
+        write_lines(read_lines(spark, source), source, replace=True)
 
 
 def test_keyed_round_trip(spark, scratch):

@@ -1,6 +1,8 @@
 """Streaming jobs over files landed by the test, with a stop and restart."""
 
+import datetime as dt
 import os
+import random
 import time
 
 from conftest import lines_df
@@ -87,9 +89,6 @@ def test_follower_counts_stream_counts_each_line_once(spark, scratch):
 
 
 def test_daily_new_followers_stream_drops_late_rows(spark, scratch):
-    import datetime as dt
-    import random
-
     # A follow feed made up for the test, delivered in received_at order.
     rnd = random.Random(4)
     t0 = dt.datetime(2026, 3, 1)
@@ -120,6 +119,45 @@ def test_daily_new_followers_stream_drops_late_rows(spark, scratch):
     assert got == {k: len(v) for k, v in kept.items()}
 
 
+def test_bursts_do_not_depend_on_the_batches(spark, scratch):
+    # A follow feed made up for the test: short and long gaps, copies delivered again, late and undated rows.
+    rnd = random.Random(6)
+    at, rows = dt.datetime(2026, 3, 1), []
+    for i in range(400):
+        at += dt.timedelta(minutes=rnd.choice([1, 3, 10, 11, 300]))
+        lag = dt.timedelta(days=rnd.choice([0, 0, 0, 1, 5]), minutes=rnd.randrange(9))
+        rows.append((i, rnd.choice(["100", "100", "7"]), None, None if i % 41 == 0 else at, at + lag))
+        if i % 9 == 0:
+            rows.append((*rows[-1][:4], at + lag + dt.timedelta(days=i % 5, minutes=1)))
+    rows.sort(key=lambda r: r[4])
+    schema = "follow_id bigint, friend string, follower string, followed_at timestamp, received_at timestamp"
+    for b in range(4):
+        part = rows[b * len(rows) // 4 : (b + 1) * len(rows) // 4]
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/landing/part-{b:03d}")
+        time.sleep(0.02)
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", schema, files_per_batch=1)
+    jobs.start_follow_bursts(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    kept = {}
+    for i, user, _, at, got in rows:
+        latest = max((r[3] for r in rows if r[4] < got and r[3]), default=at)
+        if at and at >= latest - dt.timedelta(days=3):
+            kept.setdefault(user, {})[i] = at
+    want = []
+    for user, events in kept.items():
+        for at in sorted(events.values()):
+            if want and want[-1][0] == user and at - want[-1][2] <= dt.timedelta(minutes=10):
+                want[-1][2:] = [at, want[-1][3] + 1]
+            else:
+                want.append([user, at, at, 1])
+    columns = ("user_id", "first_follow", "last_follow", "new_followers")
+    found = jobs.current_follow_bursts(spark, f"{scratch}/out").select(*columns)
+    assert sorted(map(list, found.collect())) == sorted(want)
+    records = CommitLog(spark, f"{scratch}/out").committed()
+    assert sum(spark.read.parquet(f"{r['attempt']}/final").count() for r in records) > len(want) / 2
+    late = jobs.late_rows(spark, f"{scratch}/out", stream.schema)
+    assert late.count() == sum(r[3] is not None and r[3] < max((x[3] for x in rows if x[4] < r[4] and x[3]), default=r[3]) - dt.timedelta(days=3) for r in rows)
+
+
 def test_records_before_the_newest_snapshot_are_not_opened(spark, scratch, monkeypatch):
     log = CommitLog(spark, scratch)
     for batch in range(40):

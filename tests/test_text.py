@@ -106,3 +106,11 @@ def test_merge_counts_adds_repeated_saved_keys(spark):
     new = spark.createDataFrame([("a", 10), ("b", 1)], "word string, occurrences bigint")
     got = {r.word: r.occurrences for r in text.merge_counts(saved, new, "word", "occurrences").collect()}
     assert got == {"a": 13, "b": 1, "z": 5}
+
+
+def test_lines_of_two_inputs_are_put_together(spark):
+    first, second = lines_df(spark, ["a", "", "a"], "1.txt"), lines_df(spark, ["a", " b\r"], "2.txt")
+    # The second input has its columns in another order.
+    both = text.concat_lines(first, second.select("line", "line_no", "file_name", "line_id"))
+    found = sorted((r.file_name, r.line_no, r.line) for r in both.collect())
+    assert found == [("1.txt", 1, "a"), ("1.txt", 2, ""), ("1.txt", 3, "a"), ("2.txt", 1, "a"), ("2.txt", 2, " b\r")]
