@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.llm.spanning import spanning_links
@@ -21,8 +22,10 @@ BANDS = 20
 BAND_ROWS = 5
 #: Shingles are mapped to this many coordinates before they are permuted.
 UNIVERSE_BITS = 20
-#: Documents compared at once; larger candidate groups are compared block by block.
-BLOCK = 1024
+#: Documents compared at once, and their shingles; larger candidate groups are compared block by block.
+BLOCK, BLOCK_SHINGLES = 1024, 4_000_000
+#: Signatures compared at once, a byte for each entry.
+MARKS_BLOCK = 8192
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -79,13 +82,16 @@ def _signatures(bands: int, rows: int, size: int):
         hasher = CirculantMinHash(bands * rows)
         salt = np.arange(bands, dtype=np.uint64) << np.uint64(32)
         for batch in slices(batches):
-            counts, first, second, keys = [], [], [], []
+            counts, first, second, keys, marks = [], [], [], [], []
             for found in shingle_sets(batch.column("text"), size):
                 counts.append(len(found))
                 first.append(np.bitwise_xor.reduce(mix(found)) if len(found) else np.uint64(0))
                 second.append(np.add.reduce(mix(found ^ np.uint64(0x5555)), dtype=np.uint64))
+                marks.append(b"")
                 if len(found):
-                    parts = hasher.signature(found).reshape(bands, rows).astype(np.uint64)
+                    signature = hasher.signature(found)
+                    marks[-1] = signature.astype(np.uint8).tobytes()
+                    parts = signature.reshape(bands, rows).astype(np.uint64)
                     key = salt
                     for i in range(rows):
                         key = mix(key + parts[:, i] * np.uint64(2 * i + 3))
@@ -99,8 +105,9 @@ def _signatures(bands: int, rows: int, size: int):
                     pa.array(np.array(first, np.uint64).view(np.int64)),
                     pa.array(np.array(second, np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(flat.view(np.int64))),
+                    pa.array(marks, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "digest_1", "digest_2", "bands"],
+                ["doc_id", "n_shingles", "digest_1", "digest_2", "bands", "marks"],
             )
 
     return run
@@ -141,6 +148,59 @@ def links_within(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.n
     return spanning_links(linked)
 
 
+def similar_marks(marks: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs that join the rows into the groups that chains of ``least`` or more equal entries make.
+
+    A row is compared with those only that have not joined a group yet, so many copies cost little.
+    """
+    left, right = [], []
+    waiting = np.arange(len(marks))
+    while len(waiting):
+        front, waiting = [waiting[0]], waiting[1:]
+        while front and len(waiting):
+            here = front.pop()
+            near = (marks[waiting] == marks[here]).sum(axis=1) >= least
+            new, waiting = waiting[near].tolist(), waiting[~near]
+            left += [here] * len(new)
+            right += new
+            front += new
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
+def _similar(percent: int, entries: int):
+    """Links between documents of one band whose signatures agree as often as near duplicates' do.
+
+    Entries agree with the chance of the pair's similarity. Six standard deviations below
+    the expected number, less than one near duplicate in fifty million is missed.
+    """
+    share = percent / 100
+    least = math.floor(entries * share - 6 * math.sqrt(entries * share * (1 - share)))
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["doc_id"].to_numpy()
+        marks = np.frombuffer(b"".join(group["marks"]), np.uint8).reshape(len(ids), entries)
+        left, right = similar_marks(marks, least)
+        return pd.DataFrame({"a": ids[left], "b": ids[right]})
+
+    return run
+
+
+def _in_blocks(members: DataFrame, group: str, blocks: Column) -> DataFrame:
+    """Deal each group's ``doc_id`` to ``blocks`` blocks, and add the numbers ``i, j`` of each pair of blocks to compare.
+
+    Groups of one are left out.
+    """
+    sizes = members.groupBy(group).agg(blocks.cast("int").alias("blocks"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (
+        members.join(sizes.drop("n"), group)
+        .withColumn("own", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where("blocks = 1 or own != other")
+        .select(*members.columns, F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    )
+
+
 def _verify(percent: int, size: int):
     def run(group: pd.DataFrame) -> pd.DataFrame:
         ids = group["doc_id"].to_numpy()
@@ -166,35 +226,31 @@ def near_duplicates(
     a null component.
 
     Documents with equal sets are reduced to their smallest id first, so a
-    large group of copies costs one row. Band keys then tie possible partners
-    together, and each tied group is compared on its full sets: in one task up
-    to ``BLOCK`` documents, in one task for each pair of blocks beyond it.
-    Pairs are never written out, only the links that join a group.
+    large group of copies costs one row. Documents that share a band are compared by
+    their signatures. That leaves groups whose members are alike, and these are compared
+    on their full sets: in one task up to ``BLOCK`` documents and ``BLOCK_SHINGLES``
+    shingles, in one task for each pair of blocks beyond it. Pairs are never written
+    out, only the links that join a group.
     """
     spark = docs.sparkSession
     work = run_dir(spark, "near-duplicates")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, bands array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, digest_1 bigint, digest_2 bigint, bands array<bigint>, marks binary"
     signed = store(texts.mapInArrow(_signatures(bands, rows, size), schema), f"{work}/signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     same = ["n_shingles", "digest_1", "digest_2"]
     first = filled.groupBy(*same).agg(F.min("doc_id").alias("same_as"))
-    keys = filled.join(first, same).where("doc_id = same_as").select("doc_id", F.explode("bands").alias("band"))
-    tied = keys.groupBy("band").agg(F.min("doc_id").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    maybe = connected_components(keys.join(tied, "band").where("doc_id > low"), "doc_id", "low")
-    blocks = maybe.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        maybe.join(blocks, "component")
-        .select(F.col("node").alias("doc_id"), "component", "blocks")
-        .withColumn("own", own)
-    )
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = (
-        dealt.withColumn("other", others)
-        .where("blocks = 1 or own != other")
-        .select("doc_id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    single = filled.join(first, same).where("doc_id = same_as")
+    keys = single.select("doc_id", "marks", F.explode("bands").alias("band"))
+    alike = (
+        _in_blocks(keys, "band", F.ceil(F.count(F.lit(1)) / MARKS_BLOCK))
+        .groupBy("band", "i", "j")
+        .applyInPandas(_similar(percent, bands * rows), "a bigint, b bigint")
     )
+    maybe = connected_components(store(alike, f"{work}/alike"), "a", "b")
+    members = maybe.withColumnRenamed("node", "doc_id").join(single.select("doc_id", "n_shingles"), "doc_id")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    paired = _in_blocks(members.select("doc_id", "component", "n_shingles"), "component", blocks).drop("n_shingles")
     links = (
         texts.join(paired, "doc_id")
         .groupBy("component", "i", "j")

@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -81,3 +82,14 @@ def test_pipeline_drops_documents_that_are_four_fifths_alike(spark):
     docs = spark.createDataFrame([(1, " ".join(first)), (2, " ".join(second))], "doc_id bigint, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
     assert minhash.drop_near_duplicates(docs).count() == 2
+
+
+def test_pages_of_one_template_are_not_compared_in_full():
+    # Invented pages: half of each is the template, so a third of two pages' shingles are shared.
+    hasher = minhash.CirculantMinHash(100)
+    template = " ".join(f"t{i}" for i in range(200))
+    pages = [template + " " + " ".join(f"p{page}x{i}" for i in range(200)) for page in range(60)]
+    pages += [pages[0] + " end", pages[0] + " other end", pages[3] + " end"]
+    marks = np.array([hasher.signature(s).astype(np.uint8) for s in minhash.shingle_sets(pa.array(pages))])
+    left, right = minhash.similar_marks(marks, 63)
+    assert sorted(map(tuple, map(sorted, zip(left.tolist(), right.tolist())))) == [(0, 60), (0, 61), (3, 62)]
