@@ -7,12 +7,16 @@ import numpy as np
 HIDDEN = 32
 #: Documents or text streams trained side by side, and steps back in time that a gradient takes.
 STREAMS, WINDOW = 64, 24
-#: Words scored by the output layer at once.
-FLUSH = 16_384
+#: Documents scored side by side, and words scored by the output layer at once.
+SIDE_BY_SIDE, FLUSH = 1024, 16_384
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """Changes ``x`` in place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _log_softmax(x: np.ndarray) -> np.ndarray:
@@ -21,8 +25,11 @@ def _log_softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    return x / x.sum(axis=-1, keepdims=True)
+    """Changes ``x`` in place."""
+    x -= x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= x.sum(axis=-1, keepdims=True)
+    return x
 
 
 class GatedModel:
@@ -154,13 +161,19 @@ class GatedModel:
         raw = raw.reshape(-1, 3 * HIDDEN)
         slopes["state"] = befores.T @ raw
         raw[:, 2 * HIDDEN :] = inners
-        order = np.argsort(seen.reshape(-1), kind="stable")
-        symbols, starts = np.unique(seen.reshape(-1)[order], return_index=True)
-        slopes["input"] = np.zeros_like(w["input"])
-        slopes["input"][symbols] = np.add.reduceat(raw[order], starts, axis=0)
+        slopes["input"] = self._sum_by_symbol(seen.reshape(-1), raw)
         size = np.sqrt(sum(float((s * s).sum()) for s in slopes.values()))
         return {k: s * np.float32(min(1, 1 / (size + 1e-9))) for k, s in slopes.items()}, state
 
+    def _sum_by_symbol(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Add up the rows of each symbol."""
+        out = np.zeros_like(self.weights["input"])
+        order = np.argsort(symbols, kind="stable")
+        found = symbols[order]
+        starts = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        out[found[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+        return out
+
     def _by_class(self, target: np.ndarray):
         """The classes of single words among the targets, each with the places of its words."""
         places = np.flatnonzero(target < self.n_words)
@@ -183,24 +196,31 @@ class GatedModel:
         """Natural log of the chance of each document's symbols.
 
         ``text`` holds the documents one after another, each closed by symbol 0.
-        All go forward together, a symbol at a time, and each carries its state
-        from its first symbol to its last.
+        ``SIDE_BY_SIDE`` documents of similar length go forward together, a symbol at a
+        time, and each carries its state from its first symbol to its last.
         """
         total = np.zeros(len(lengths))
         order = np.argsort(-lengths, kind="stable")
-        starts = (np.cumsum(lengths) - lengths)[order]
-        ends = -np.sort(-lengths)
+        starts = np.cumsum(lengths) - lengths
+        for at in range(0, len(order), SIDE_BY_SIDE):
+            own = order[at : at + SIDE_BY_SIDE]
+            total[own] = self._score_sorted(text, starts[own], lengths[own])
+        return total
+
+    def _score_sorted(self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        total = np.zeros(len(lengths))
         state = np.zeros((len(lengths), HIDDEN), np.float32)
         symbols = np.zeros(len(lengths), text.dtype)
+        rows = np.arange(len(lengths))
         waiting, size = [], 0
-        for t in range(int(ends[0]) if len(ends) else 0):
-            active = int(np.searchsorted(-ends, -t, side="left"))
+        for t in range(int(lengths[0])):
+            active = int(np.searchsorted(-lengths, -t, side="left"))
             state = self._step(symbols[:active], state[:active])[0]
             symbols = text[starts[:active] + t]
-            waiting.append((state, symbols, order[:active]))
+            waiting.append((state, symbols, rows[:active]))
             size += active
-            if size >= FLUSH or t == ends[0] - 1:
-                out, target, rows = (np.concatenate(x) for x in zip(*waiting, strict=True))
-                total += np.bincount(rows, self._log_chances(out, target), minlength=len(total))
+            if size >= FLUSH or t == lengths[0] - 1:
+                out, target, owner = (np.concatenate(x) for x in zip(*waiting, strict=True))
+                total += np.bincount(owner, self._log_chances(out, target), minlength=len(total))
                 waiting, size = [], 0
         return total

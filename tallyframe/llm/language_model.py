@@ -26,8 +26,8 @@ ENDINGS = 32
 COMMON_WORDS = 300_000
 #: Rounds of training on large tables; between rounds the tasks' weights are averaged.
 ROUNDS = 8
-#: Words that a task should at least have in a round, and text streams it trains side by side.
-ROUND_WORDS, ROUND_STREAMS = 250_000, 128
+#: Words that a task should at least have in a round, text streams it trains side by side, and its learning rate.
+ROUND_WORDS, ROUND_STREAMS, ROUND_RATE = 250_000, 512, 1e-2
 #: Pieces in which weights are averaged.
 WEIGHT_PARTS = 16
 #: Words scored side by side in a task.
@@ -169,7 +169,8 @@ def _train(network: GatedModel, docs: DataFrame, model: LanguageModel, path: str
     texts = store(encoded, path)
     schema = "part int, n bigint, weights binary"
     for r in range(rounds):
-        how = {"begin": r / rounds, "end": (r + 1) / rounds, "passes": 1, "width": ROUND_STREAMS} if tasks else {}
+        how = {"begin": r / rounds, "end": (r + 1) / rounds, "passes": 1} if tasks else {}
+        how |= {"width": ROUND_STREAMS, "rate": ROUND_RATE} if tasks else {}
         own = texts.where(F.col("round") == r).select("symbols")
         copies = own.coalesce(max(tasks, 1)).mapInArrow(_trained(network, **how), schema)
         means = copies.groupBy("part").applyInPandas(_mean, schema).collect()

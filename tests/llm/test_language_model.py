@@ -90,3 +90,35 @@ def test_network_is_trained_on_every_document(spark, texts, monkeypatch):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id bigint, text string")
     assert language_model.score_documents(df, language_model.fit_language_model(df)).count() == 0
+
+
+def test_slopes_equal_finite_differences():
+    make = np.random.default_rng(3)
+    model = gru.GatedModel(np.ones(12), 8, 4)
+    model.weights = {k: w.astype(np.float64) + make.normal(size=w.shape) * 0.3 for k, w in model.weights.items()}
+    seen, ahead = make.integers(0, 12, (2, 7, 5))
+    begin = make.normal(size=(5, gru.HIDDEN))
+
+    def loss():
+        state, total = begin, 0
+        for symbols, following in zip(seen, ahead, strict=True):
+            state = model._step(symbols, state * (symbols != 0)[:, None])[0]
+            total -= model._log_chances(state, following).sum()
+        return total / ahead.size
+
+    slopes, _ = model._slopes(seen, ahead, begin)
+    measured, stated = [], []
+    for name, w in model.weights.items():
+        for _ in range(12):
+            at = tuple(make.integers(0, n) for n in w.shape)
+            kept, values = w[at], []
+            for step in (1e-5, -1e-5):
+                w[at] = kept + step
+                values.append(loss())
+            w[at] = kept
+            measured.append((values[0] - values[1]) / 2e-5)
+            stated.append(slopes[name][at])
+    # Long gradients are shortened, all weights' by the same factor.
+    measured, stated = np.array(measured), np.array(stated)
+    factor = (measured @ stated) / (measured @ measured)
+    assert 0 < factor <= 1.001 and np.allclose(stated, factor * measured, atol=1e-5)
