@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import matrix
 from tallyframe.operators.components import connected_components
-from tallyframe.session import checkpoint_root
+from tallyframe.operators.lookup import HotLookup
+from tallyframe.plans.common import store
+from tallyframe.session import checkpoint_root, run_dir
 
 SUMMARY_COLUMNS = (
     "total_relationships",
@@ -333,8 +335,6 @@ def pagerank(
     number of steps.
     """
     spark = edges.sparkSession
-    from tallyframe.session import run_dir
-
     checkpoint_root(spark)
     work = work or run_dir(spark, "pagerank")
     w = weighted_edges(edges)
@@ -409,3 +409,33 @@ def pagerank(
     ranks = x.unionByName(others.select("user_id", F.lit(b).alias("x")))
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("user_id", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """``user_id, core_number``: the largest k for which a user is in the k-core of the contact graph.
+
+    Every user starts with the number of contacts, and then takes, again and again, the
+    largest h for which h contacts have a value of h or more. That ends at the core
+    numbers. Users with one contact have core number 1 and take no part. For each user,
+    contacts are counted by value, combined map-side, so no list of contacts is
+    gathered. Each round is stored.
+    """
+    work = run_dir(edges.sparkSession, "core-numbers")
+    pair = F.array_sort(F.array("friend", "follower"))
+    pairs = edges.where(F.col("follower") != F.col("friend")).select(pair.alias("pair")).distinct()
+    both = [F.struct(F.col("pair")[i].alias("user_id"), F.col("pair")[1 - i].alias("contact")) for i in (0, 1)]
+    links = store(pairs.select(F.inline(F.array(*both))), f"{work}/links")
+    contacts = store(links.groupBy("user_id").agg(F.count(F.lit(1)).alias("core_number")), f"{work}/contacts")
+    state = contacts.where("core_number > 1")
+    inner = links.join(state.select("user_id"), "user_id").join(state.select(F.col("user_id").alias("contact")), "contact")
+    inner = HotLookup(inner, "contact", "user_id", f"{work}/inner")
+    by_value = Window.partitionBy("user_id").orderBy(F.desc("core_number"))
+    left, rounds = None, 0
+    while (now := state.agg(F.sum("core_number")).first()[0]) != left:
+        left, rounds = now, rounds + 1
+        heard = inner.look_up(state.withColumnRenamed("user_id", "contact")).groupBy("user_id", "core_number").count()
+        reached = heard.withColumn("n", F.sum("count").over(by_value))
+        found = reached.groupBy("user_id").agg(F.max(F.least("core_number", "n")).alias("core_number"))
+        state = store(found, f"{work}/round-{rounds}")
+    others = contacts.join(state, "user_id", "left_anti").select("user_id", F.lit(1).cast("bigint").alias("core_number"))
+    return state.unionByName(others)

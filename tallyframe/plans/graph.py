@@ -179,6 +179,11 @@ def reach_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return reach.reach_estimates(edges_with_follower(_lines(spark, folder)))
 
 
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each user sits in the densely linked core of the network."""
+    return graph.core_numbers(edges_with_follower(_lines(spark, folder)))
+
+
 def audience_overlap(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """How far the audiences of the ``k`` most followed users overlap, estimated for each pair."""
     return reach.audience_overlap(parse_edges(_lines(spark, folder)), k)

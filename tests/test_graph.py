@@ -1,10 +1,11 @@
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from conftest import lines_df
 
-from tallyframe.operators import graph
+from tallyframe.operators import graph, lookup
 from tallyframe.sources.edges import edges_with_follower, parse_edge_lines, read_edges
 
 # A small follower graph: a repeated edge, a self-loop, users who only follow,
@@ -130,3 +131,27 @@ def test_connected_groups_follow_chains(spark):
     want = {u: ("10", 3) for u in ("9", "10", "2")} | {u: ("a", 3) for u in ("a", "b", "x1")}
     want |= {"7": ("7", 1), "c": ("c", 1), "30": ("30", 2), "31": ("30", 2)} | {f"n{i:03d}": ("n000", 41) for i in range(41)}
     assert found == want
+
+
+def test_core_numbers_equal_peeling(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_COPY", 10)
+    rnd = random.Random(4)
+    edges = [(str(rnd.randrange(12)), str(rnd.randrange(12))) for _ in range(60)]
+    edges += [(str(rnd.randrange(80)), str(rnd.randrange(80))) for _ in range(150)] + [("7", str(i)) for i in range(70, 120)]
+    edges += [("a", "b"), ("b", "c"), ("c", "d"), ("x", "x")]
+    contacts = {}
+    for a, b in edges:
+        if a != b:
+            contacts.setdefault(a, set()).add(b)
+            contacts.setdefault(b, set()).add(a)
+    want, k = {}, 0
+    while contacts:
+        k += 1
+        while low := [user for user, own in contacts.items() if len(own) < k]:
+            for user in low:
+                want[user] = k - 1
+                for other in contacts.pop(user):
+                    contacts.get(other, set()).discard(user)
+    found = graph.core_numbers(spark.createDataFrame(edges, "friend string, follower string")).collect()
+    assert {r.user_id: r.core_number for r in found} == want
+    assert graph.core_numbers(spark.createDataFrame([("x", "x")], "friend string, follower string")).count() == 0
