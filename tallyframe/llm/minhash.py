@@ -176,11 +176,22 @@ def _similar(percent: int, entries: int):
     share = percent / 100
     least = math.floor(entries * share - 6 * math.sqrt(entries * share * (1 - share)))
 
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["doc_id"].to_numpy()
-        marks = np.frombuffer(b"".join(group["marks"]), np.uint8).reshape(len(ids), entries)
-        left, right = similar_marks(marks, least)
-        return pd.DataFrame({"a": ids[left], "b": ids[right]})
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            ids = members.flatten().field("doc_id").to_numpy()
+            flat = b"".join(members.flatten().field("marks").to_pylist())
+            marks = np.frombuffer(flat, np.uint8).reshape(len(ids), entries)
+            starts = np.append(0, np.cumsum(members.value_lengths().to_numpy()))
+            # Most groups are pairs, which are compared all at once.
+            first = starts[:-1][np.diff(starts) == 2]
+            first = first[(marks[first] == marks[first + 1]).sum(axis=1) >= least]
+            left, right = [first], [first + 1]
+            for i in np.flatnonzero(np.diff(starts) > 2):
+                found = similar_marks(marks[starts[i] : starts[i + 1]], least)
+                left.append(found[0] + starts[i])
+                right.append(found[1] + starts[i])
+            yield pa.RecordBatch.from_pydict({"a": ids[np.concatenate(left)], "b": ids[np.concatenate(right)]})
 
     return run
 
@@ -245,7 +256,9 @@ def near_duplicates(
     alike = (
         _in_blocks(keys, "band", F.ceil(F.count(F.lit(1)) / MARKS_BLOCK))
         .groupBy("band", "i", "j")
-        .applyInPandas(_similar(percent, bands * rows), "a bigint, b bigint")
+        .agg(F.collect_list(F.struct("doc_id", "marks")).alias("members"))
+        .select("members")
+        .mapInArrow(_similar(percent, bands * rows), "a bigint, b bigint")
     )
     maybe = connected_components(store(alike, f"{work}/alike"), "a", "b")
     members = maybe.withColumnRenamed("node", "doc_id").join(single.select("doc_id", "n_shingles"), "doc_id")
