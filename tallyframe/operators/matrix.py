@@ -8,8 +8,11 @@ indices present in one operand only contribute nothing.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.mllib.common import callMLlibFunc
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
+from pyspark.mllib.linalg.distributed import CoordinateMatrix, SingularValueDecomposition
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -167,36 +170,87 @@ def product_row_sums(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def singular_values(cells: DataFrame, k: int = 10) -> DataFrame:
-    """``rank, singular_value, explained``: the ``k`` largest singular values of a matrix.
+@dataclass
+class _Decomposition:
+    """A matrix with gap-free indices from 0, ``i`` on its longer side, and its singular value decomposition."""
 
-    ``explained`` is the share of the squared cell values that the values up to this
-    rank account for, null for a matrix of zeros. There are as many rows as the
-    matrix has rows and columns, up to ``k``. The multiplications run on the
-    executors; Spark's driver holds a few vectors as long as the smaller side of
-    the matrix.
+    entries: DataFrame  # i, j, value: cells other than 0
+    long_side: DataFrame  # _i, and the matrix's own index
+    short_side: DataFrame  # _j, and the matrix's own index
+    upright: bool  # i numbers the rows
+    ranks: int
+    squares: float | None
+    svd: SingularValueDecomposition | None
+
+
+def _decomposed(cells: DataFrame, k: int) -> _Decomposition:
+    """Find the ``k`` strongest dimensions. The multiplications run on the executors.
+
+    Spark's driver holds a few vectors as long as the smaller side of the matrix.
     """
-    spark = cells.sparkSession
     summed = combine(cells)
-    rows = with_positions(summed.select("row_idx").distinct(), [F.col("row_idx")], "_i")
-    columns = with_positions(summed.select("col_idx").distinct(), [F.col("col_idx")], "_j")
-    height, width = rows.count(), columns.count()
-    # The longer side becomes the rows, which stay on the executors.
-    i, j = ("_i", "_j") if height >= width else ("_j", "_i")
+    height, width = summed.agg(F.count_distinct("row_idx"), F.count_distinct("col_idx")).first()
+    upright = height >= width
+    long_name, short_name = ("row_idx", "col_idx") if upright else ("col_idx", "row_idx")
+
+    def numbered(name: str, place: str) -> DataFrame:
+        found = with_positions(summed.select(name).distinct(), [F.col(name)], place)
+        return found.select(name, (F.col(place) - 1).alias(place))
+
+    long_side, short_side = numbered(long_name, "_i"), numbered(short_name, "_j")
     entries = (
         summed.where("value != 0")
-        .join(rows, "row_idx")
-        .join(columns, "col_idx")
-        .select((F.col(i) - 1).alias("i"), (F.col(j) - 1).alias("j"), "value")
+        .join(long_side, long_name)
+        .join(short_side, short_name)
+        .select(F.col("_i").alias("i"), F.col("_j").alias("j"), "value")
         .checkpoint()
     )
     squares = entries.agg(F.sum(F.col("value") * F.col("value"))).first()[0]
-    ranks = min(k, height, width)
-    found: list[float] = []
+    ranks, svd = min(k, height, width), None
     if squares:
         made = callMLlibFunc("createCoordinateMatrix", entries, max(height, width), min(height, width))
-        found = CoordinateMatrix(made).toIndexedRowMatrix().computeSVD(ranks).s.toArray().tolist()
-    found += [0.0] * (ranks - len(found))
-    explained = [sum(v * v for v in found[: r + 1]) / squares if squares else None for r in range(ranks)]
-    result = [(r + 1, found[r], explained[r]) for r in range(ranks)]
-    return spark.createDataFrame(result, "rank int, singular_value double, explained double")
+        svd = CoordinateMatrix(made).toIndexedRowMatrix().computeSVD(ranks)
+    return _Decomposition(entries, long_side, short_side, upright, ranks, squares, svd)
+
+
+def singular_values(cells: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, singular_value, explained``: the ``k`` largest singular values of a matrix.
+
+    ``explained`` is the share of the squared cell values that the values up to this
+    rank account for, null for a matrix of zeros. There are as many rows as the
+    matrix has rows and columns, up to ``k``.
+    """
+    found = _decomposed(cells, k)
+    values = found.svd.s.toArray().tolist() if found.svd else []
+    values += [0.0] * (found.ranks - len(values))
+    explained = [sum(v * v for v in values[: r + 1]) / found.squares if found.squares else None for r in range(found.ranks)]
+    result = [(r + 1, values[r], explained[r]) for r in range(found.ranks)]
+    return cells.sparkSession.createDataFrame(result, "rank int, singular_value double, explained double")
+
+
+def low_rank_factors(cells: DataFrame, k: int = 10) -> DataFrame:
+    """``factor, row_idx, col_idx, value``: factors L and R whose product is nearest to the matrix at rank ``k``.
+
+    The inner index runs from 1 to ``k``. The factor of the smaller side holds the singular
+    vectors; the other one is the matrix times these vectors. A matrix of zeros has no rows.
+    """
+    found = _decomposed(cells, k)
+    vectors = found.svd.V.toArray() if found.svd else np.zeros((0, 0))
+    flat = [(j, r + 1, float(v)) for j, row in enumerate(vectors) for r, v in enumerate(row)]
+    short = cells.sparkSession.createDataFrame(flat, "row_idx bigint, col_idx bigint, value double")
+    long = multiply(found.entries.withColumnsRenamed({"i": "row_idx", "j": "col_idx"}), short)
+
+    def named(factor: DataFrame, side: DataFrame, place: str, left: bool) -> DataFrame:
+        own = F.col("row_idx" if found.upright == (place == "_i") else "col_idx")
+        inner = F.col("inner")
+        rows = factor.select(F.col("row_idx").alias(place), F.col("col_idx").alias("inner"), "value").join(side, place)
+        return rows.select(
+            F.lit("L" if left else "R").alias("factor"),
+            (own if left else inner).cast("bigint").alias("row_idx"),
+            (inner if left else own).cast("bigint").alias("col_idx"),
+            "value",
+        )
+
+    return named(long, found.long_side, "_i", found.upright).unionByName(
+        named(short, found.short_side, "_j", not found.upright)
+    )

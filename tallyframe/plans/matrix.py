@@ -248,6 +248,12 @@ def singular_values(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return ops.singular_values(n, k)
 
 
+def matrix_factors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """N compressed into two factors of rank ``k`` that lose as little as possible."""
+    _, n = _operands_by_file(spark, folder, None)
+    return ops.low_rank_factors(n, k)
+
+
 def gram_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """N^T x N over the N cells."""
     _, n = _operands_by_file(spark, folder, None)

@@ -225,3 +225,25 @@ def test_staged_product_is_rebuilt_after_a_stop(spark, scratch, monkeypatch):
         found = plans.staged_product(spark, left, right, f"{scratch}/stage").collect()
         assert {(r.row_idx, r.col_idx): r.value for r in found} == want
     assert len([name for name in os.listdir(f"{scratch}/stage") if name.startswith("attempt-")]) == 2
+
+
+def test_factors_lose_as_little_as_their_rank_allows(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    for height, width in ((90, 40), (30, 70), (3, 5)):
+        dense = np.where(rng.random((height, width)) < 0.3, rng.normal(size=(height, width)), 0.0)
+        dense[0], dense[:, 0] = 2.0, 1.0
+        cells = [(7 * int(i), 3 * int(j), float(dense[i, j])) for i, j in zip(*np.nonzero(dense))]
+        found = ops.low_rank_factors(spark.createDataFrame(cells, "row_idx bigint, col_idx bigint, value double"), 4).collect()
+        assert len({r[:3] for r in found}) == len(found)
+        left, right = np.zeros((height, 5)), np.zeros((5, width))
+        for r in found:
+            if r.factor == "L":
+                left[r.row_idx // 7, r.col_idx] = r.value
+            else:
+                right[r.row_idx, r.col_idx // 3] = r.value
+        best = (np.linalg.svd(dense, compute_uv=False)[:4] ** 2).sum()
+        assert (dense**2).sum() - ((dense - left @ right) ** 2).sum() >= 0.99999 * best
+    zeros = spark.createDataFrame([(1, 1, 0.0)], "row_idx bigint, col_idx bigint, value double")
+    assert ops.low_rank_factors(zeros).count() == 0
