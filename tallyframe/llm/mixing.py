@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.llm.prefix import random_key, running_total
+from tallyframe.llm.prefix import packed, random_key, running_total, unpacked
 from tallyframe.plans.common import store
 from tallyframe.session import run_dir
 
@@ -68,7 +68,8 @@ def mix_sources(
 
     ``docs`` needs ``doc_id``, ``source`` and ``size`` (words, not null); all its
     columns are returned, with ``source_size``, ``target``, ``copies`` (whole
-    copies) and ``taken`` (words, the repeats counted). Each source is read in a
+    copies) and ``taken`` (words, the repeats counted), which replace columns of
+    these names. Each source is read in a
     random order that only ``doc_id`` decides: in full as often as its target
     allows, and then up to the word at which the target is met. With
     ``whole_documents`` the last pass ends between documents instead, and takes
@@ -82,20 +83,20 @@ def mix_sources(
     )
     full = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     keyed = (
-        docs.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_key", random_key("doc_id"))
-        .withColumn("_full", full)
+        docs.select(packed(docs), "source", "size", random_key("doc_id").alias("key"))
+        .join(targets, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("full", full)
     )
-    left = F.floor("target") - F.col("_full") * F.col("source_size") - F.col("_before")
+    left = F.floor("target") - F.col("full") * F.col("source_size") - F.col("before")
     if whole_documents:
         part = F.when((F.col("size") > 0) & (2 * left >= F.col("size")), F.col("size")).otherwise(0)
     else:
         part = F.greatest(F.lit(0), F.least("size", left))
-    whole = ((F.col("size") > 0) & (F.col("_part") == F.col("size"))).cast("int")
-    return (
-        running_total(keyed, "source_no", "_key", "size", "_before", docs.count())
-        .withColumn("_part", part)
-        .withColumn("copies", (F.col("_full") + whole).cast("int"))
-        .withColumn("taken", (F.col("_full") * F.col("size") + F.col("_part")).cast("bigint"))
-        .drop("_source", "source_no", "_key", "_full", "_before", "_part")
+    whole = ((F.col("size") > 0) & (F.col("part") == F.col("size"))).cast("int")
+    mixed = (
+        running_total(keyed, "source_no", "key", "size", "before", docs.count())
+        .withColumn("part", part)
+        .withColumn("copies", (F.col("full") + whole).cast("int"))
+        .withColumn("taken", (F.col("full") * F.col("size") + F.col("part")).cast("bigint"))
     )
+    return unpacked(mixed, docs.columns, ["source_size", "target", "copies", "taken"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Rows that one window sorts together, on average.
@@ -16,6 +16,16 @@ def random_key(*columns):
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
 
 
+def packed(df: DataFrame) -> Column:
+    """All columns as one struct ``row``, so that their names cannot clash with others."""
+    return F.struct(*[F.col(f"`{name}`") for name in df.columns]).alias("row")
+
+
+def unpacked(df: DataFrame, names: list[str], added: list[str]) -> DataFrame:
+    """The columns ``names`` of ``row``, and the ``added`` ones, which replace others of the same name."""
+    return df.select(*[F.col("row")[name].alias(name) for name in names if name not in added], *added)
+
+
 def running_total(df: DataFrame, group: str, key: str, value: str, name: str, rows: int) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the group's rows that come earlier by ``key``.
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.prefix import random_key, running_total
+from tallyframe.llm.prefix import packed, random_key, running_total, unpacked
 
 
 def jump(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -47,10 +47,11 @@ def assign_shards(df: DataFrame, shards: int, *keys: str) -> DataFrame:
     is random but the same in each run. Rows with equal or null keys share a
     shard and get slots of their own. Columns of these names are replaced.
     """
-    placed = (
-        df.withColumn("shard", shard_of(shards, *keys))
-        .withColumn("grown_shard", shard_of(shards + 1, *keys))
-        .withColumn("_key", random_key(*keys, F.lit("slot")))
-        .withColumn("_one", F.lit(1).cast("bigint"))
+    placed = df.select(
+        packed(df),
+        shard_of(shards, *keys).alias("shard"),
+        shard_of(shards + 1, *keys).alias("grown_shard"),
+        random_key(*keys, F.lit("slot")).alias("key"),
+        F.lit(1).cast("bigint").alias("one"),
     )
-    return running_total(placed, "shard", "_key", "_one", "slot", df.count()).drop("_key", "_one")
+    return unpacked(running_total(placed, "shard", "key", "one", "slot", df.count()), df.columns, ["shard", "grown_shard", "slot"])

@@ -76,6 +76,17 @@ def test_mix_meets_each_target(spark, monkeypatch):
         assert r.taken == r.copies * r.size
 
 
+def test_other_columns_may_have_any_name(spark):
+    names = ["_part", "_key", "_group", "_at", "_source", "row", "a.b", "key", "before"]
+    rows = [(i, "s", 5, "old", 1.5, *names) for i in range(9)]
+    docs = spark.createDataFrame(rows, ["doc_id", "source", "size", "target", "source_size", *names])
+    for row in mixing.mix_sources(docs).collect():
+        assert [row[name] for name in names] == names and (row.target, row.source_size) == (45.0, 45)
+    placed = sharding.assign_shards(docs, 4, "doc_id")
+    assert placed.columns == [*docs.columns, "shard", "grown_shard", "slot"]
+    assert all([row[name] for name in names] == names and row.target == "old" for row in placed.collect())
+
+
 def test_word_count(spark):
     texts = [(None, 0), ("", 0), (" \n ", 0), ("a  b\tc\x0bd", 4), (" a b\x1c ", 1)]
     df = spark.createDataFrame(texts, "text string, n int")
