@@ -19,9 +19,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return np.reciprocal(x, out=x)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _log_chance(x: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Log of the softmax of ``x`` at one column of each row. Changes ``x`` in place."""
+    x -= x.max(axis=-1, keepdims=True)
+    found = x[np.arange(len(x)), column]
+    np.exp(x, out=x)
+    return found - np.log(x @ np.ones(x.shape[1], x.dtype))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -185,11 +188,13 @@ class GatedModel:
 
     def _log_chances(self, out: np.ndarray, target: np.ndarray) -> np.ndarray:
         w = self.weights
-        scores = _log_softmax(out @ w["class"] + w["class_bias"])
-        found = scores[np.arange(len(target)), self.classes[target]].astype(np.float64)
+        scores = out @ w["class"]
+        scores += w["class_bias"]
+        found = _log_chance(scores, self.classes[target]).astype(np.float64)
         for group, rows in self._by_class(target):
-            scores = _log_softmax(out[rows] @ w["word"][group] + w["word_bias"][group])
-            found[rows] += scores[np.arange(len(rows)), target[rows] % self.width]
+            scores = out[rows] @ w["word"][group]
+            scores += w["word_bias"][group]
+            found[rows] += _log_chance(scores, target[rows] % self.width)
         return found
 
     def score(self, text: np.ndarray, lengths: np.ndarray) -> np.ndarray:
