@@ -155,3 +155,23 @@ def test_core_numbers_equal_peeling(spark, monkeypatch):
     found = graph.core_numbers(spark.createDataFrame(edges, "friend string, follower string")).collect()
     assert {r.user_id: r.core_number for r in found} == want
     assert graph.core_numbers(spark.createDataFrame([("x", "x")], "friend string, follower string")).count() == 0
+
+
+def test_suggestions_with_an_account_that_follows_and_is_followed_by_many(spark, monkeypatch):
+    rand = random.Random(5)
+    follows = {("hub", f"u{i}") for i in range(60)} | {(f"v{i}", "hub") for i in range(50)}
+    follows |= {(f"{rand.choice('uv')}{rand.randrange(50)}", f"{rand.choice('uv')}{rand.randrange(50)}") for _ in range(400)}
+    edges = spark.createDataFrame([*follows, ("hub", "u1"), ("hub", "hub"), ("é", None)], "friend string, follower string")
+    theirs = {}
+    for friend, follower in follows:
+        if friend != follower:
+            theirs.setdefault(follower, set()).add(friend)
+    want = set()
+    for user, followed in theirs.items():
+        via = Counter(c for b in followed for c in theirs.get(b, ()) if c != user and c not in followed)
+        best = sorted(via.items(), key=lambda x: (-x[1], x[0]))[:4]
+        want |= {(user, rank, c, n) for rank, (c, n) in enumerate(best, 1)}
+    monkeypatch.setattr(graph, "FOLLOWS_PER_GROUP", 100)
+    monkeypatch.setattr(graph, "CANDIDATES", 70)
+    found = graph.follow_suggestions(edges, 4)
+    assert sorted(map(tuple, found.collect())) == sorted(want)
