@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg.distributed import CoordinateMatrix, SingularValueDecomposition
 from pyspark.sql import DataFrame
@@ -209,7 +210,14 @@ def _decomposed(cells: DataFrame, k: int) -> _Decomposition:
     ranks, svd = min(k, height, width), None
     if squares:
         made = callMLlibFunc("createCoordinateMatrix", entries, max(height, width), min(height, width))
-        svd = CoordinateMatrix(made).toIndexedRowMatrix().computeSVD(ranks)
+        rows = CoordinateMatrix(made).toIndexedRowMatrix()
+        # Every multiplication reads the rows again.
+        kept = rows._java_matrix_wrapper._java_model.rows()
+        kept.persist(cells.sparkSession.sparkContext._getJavaStorageLevel(StorageLevel.MEMORY_AND_DISK))
+        try:
+            svd = rows.computeSVD(ranks)
+        finally:
+            kept.unpersist(False)
     return _Decomposition(entries, long_side, short_side, upright, ranks, squares, svd)
 
 

@@ -247,3 +247,18 @@ def test_factors_lose_as_little_as_their_rank_allows(spark):
         assert (dense**2).sum() - ((dense - left @ right) ** 2).sum() >= 0.99999 * best
     zeros = spark.createDataFrame([(1, 1, 0.0)], "row_idx bigint, col_idx bigint, value double")
     assert ops.low_rank_factors(zeros).count() == 0
+
+
+def test_decomposition_keeps_the_rows_that_it_multiplies_again_and_again(spark, monkeypatch):
+    from pyspark.mllib.linalg.distributed import IndexedRowMatrix
+
+    held, compute = [], IndexedRowMatrix.computeSVD
+
+    def watched(self, *args):
+        held.append(self._java_matrix_wrapper._java_model.rows().getStorageLevel().useMemory())
+        return compute(self, *args)
+
+    monkeypatch.setattr(IndexedRowMatrix, "computeSVD", watched)
+    cells = spark.createDataFrame([(1, 1, 3.0), (2, 2, 4.0)], "row_idx bigint, col_idx bigint, value double")
+    assert [round(r.singular_value, 9) for r in ops.singular_values(cells).collect()] == [4, 3]
+    assert held == [True]
