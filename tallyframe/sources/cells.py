@@ -94,7 +94,8 @@ def read_tagged_cells(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 def file_operand(file_name: str = "file_name"):
     """``'M'`` or ``'N'`` when the file's base name is exactly M.txt or N.txt."""
-    base = F.regexp_extract(F.col(file_name), r"([^/]*)$", 1)
+    # A regular expression anchored at the end tries every start in the path.
+    base = F.substring_index(file_name, "/", -1)
     return F.when(base == "M.txt", F.lit("M")).when(base == "N.txt", F.lit("N"))
 
 

@@ -4,6 +4,7 @@ import pytest
 from conftest import lines_df
 from pyspark.sql import functions as F
 
+from tallyframe.sources import cells
 from tallyframe.operators import graph
 from tallyframe.sources.cells import cell_problems, read_matrix
 from tallyframe.sources.edges import read_edges
@@ -96,3 +97,10 @@ def test_no_valid_cell_line_is_lost(spark):
 def test_only_one_trailing_carriage_return_goes(spark, scratch):
     write_lines(lines_df(spark, ["x\r\r", "y\r ", "z\r"]), f"{scratch}/out")
     assert sorted(r.line for r in read_lines(spark, f"{scratch}/out").collect()) == ["x\r", "y\r ", "z"]
+
+
+def test_operand_comes_from_the_base_name_without_a_search_through_the_path(spark):
+    paths = ["M.txt", "a/M.txt", "a/b/N.txt", "N.txt/x", "a/m.txt", "aM.txt", "M.txt/", "", None]
+    found = spark.createDataFrame([(p,) for p in paths], "file_name string").select(cells.file_operand().alias("operand"))
+    assert [r.operand for r in found.collect()] == ["M", "M", "N", None, None, None, None, None, None]
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
