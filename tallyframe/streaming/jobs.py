@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from tallyframe.operators import feed as feed_ops
 from tallyframe.operators import graph, matrix, text
-from tallyframe.sources.cells import cell_problems, read_matrix
+from tallyframe.sources.cells import matrix_cells, parse_cell_lines, rejected_lines
 from tallyframe.sources.edges import edge_problems, read_edges
 from tallyframe.streaming.commits import CommitLog, exactly_once, keyed_writer, put
 
@@ -174,8 +174,12 @@ def start_matmul(lines: DataFrame, out: str, checkpoint: str, available_now: boo
     log = CommitLog(spark, out)
 
     def write(df, batch_id, attempt):
-        put(cell_problems(df), attempt, "quarantine", batch_id)
-        cells = read_matrix(df)
+        # The lines are parsed once; only those with a problem are needed again as text.
+        bad_line = F.when(F.col("problem").isNotNull(), F.col("line"))
+        parse_cell_lines(df).withColumn("line", bad_line).write.parquet(f"{attempt}/parsed")
+        parsed = spark.read.parquet(f"{attempt}/parsed")
+        put(rejected_lines(parsed), attempt, "quarantine", batch_id)
+        cells = matrix_cells(parsed)
         put(matrix.combine(matrix.operand(cells, "M")), attempt, "m", batch_id)
         put(matrix.combine(matrix.operand(cells, "N")), attempt, "n", batch_id)
         dm = spark.read.parquet(f"{attempt}/m")

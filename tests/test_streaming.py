@@ -77,6 +77,23 @@ def test_matmul_stream_matches_batch(spark, scratch):
     assert all(abs(got[c] - mm[c]) < 1e-9 for c in mm)
 
 
+def test_matmul_stream_parses_the_lines_of_a_batch_once(spark, scratch):
+    # Cell lines made up for the test.
+    lines_df(spark, ["M|1|1|2", "junk"], "M.txt").coalesce(1).write.parquet(f"{scratch}/landing/part-0")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(line):
+        read.add(1)
+        return line
+
+    stream = jobs.landed_rows(spark, f"{scratch}/landing/*", SCHEMA).withColumn("line", seen.asNondeterministic()("line"))
+    jobs.start_matmul(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert read.value == 2
+    attempt = CommitLog(spark, f"{scratch}/out").last()["attempt"]
+    assert [(r.line, r.problem) for r in spark.read.parquet(f"{attempt}/quarantine").collect()] == [("junk", "field_count")]
+
+
 def test_follower_counts_stream_counts_each_line_once(spark, scratch):
     batches = [["1 2", "1 3"], ["   "], ["2 1", "1 4 extra", "7"]]
     land(spark, f"{scratch}/landing", batches)
