@@ -152,11 +152,28 @@ def test_core_numbers_equal_peeling(spark, monkeypatch):
                 want[user] = k - 1
                 for other in contacts.pop(user):
                     contacts.get(other, set()).discard(user)
-    found = graph.core_numbers(spark.createDataFrame(edges, "friend string, follower string")).collect()
-    assert {r.user_id: r.core_number for r in found} == want
+    table = spark.createDataFrame(edges, "friend string, follower string")
+    assert {r.user_id: r.core_number for r in graph.core_numbers(table).collect()} == want
+    # The same, following changes from the first round on.
+    monkeypatch.setattr(graph, "SMALL_GRAPH", 0)
+    monkeypatch.setattr(graph, "FEW_CHANGES", 1)
+    assert {r.user_id: r.core_number for r in graph.core_numbers(table).collect()} == want
     assert graph.core_numbers(spark.createDataFrame([("x", "x")], "friend string, follower string")).count() == 0
 
 
+def test_look_ups_move_the_values_but_not_the_links(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lookup, "ROWS_PER_COPY", 10)
+    links = spark.range(300).selectExpr("id % 7 * (id % 2) AS a", "id AS b")
+    table = lookup.HotLookup(links, "a", "b", f"{scratch}/links")
+    found = table.look_up(spark.range(5).selectExpr("id AS a", "id * 10 AS value").hint("merge"))
+    above_links, *kept = found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
+    assert kept and "SortMergeJoin" in above_links and "Exchange" not in above_links
+    assert sorted((r.a, r.b, r.value) for r in found.collect()) == sorted(
+        (a, b, a * 10) for b in range(300) if (a := b % 7 * (b % 2)) < 5
+    )
+    table.release()
+
+
 def test_suggestions_with_an_account_that_follows_and_is_followed_by_many(spark, monkeypatch):
     rand = random.Random(5)
     follows = {("hub", f"u{i}") for i in range(60)} | {(f"v{i}", "hub") for i in range(50)}
