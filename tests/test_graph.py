@@ -165,8 +165,14 @@ def test_look_ups_move_the_values_but_not_the_links(spark, scratch, monkeypatch)
     monkeypatch.setattr(lookup, "ROWS_PER_COPY", 10)
     links = spark.range(300).selectExpr("id % 7 * (id % 2) AS a", "id AS b")
     table = lookup.HotLookup(links, "a", "b", f"{scratch}/links")
-    found = table.look_up(spark.range(5).selectExpr("id AS a", "id * 10 AS value").hint("merge"))
-    above_links, *kept = found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
+    found = table.look_up(spark.range(5).selectExpr("id AS a", "id * 10 AS value"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        above_links, *kept = found._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")
+    finally:
+        spark.conf.set(setting, before)
     assert kept and "SortMergeJoin" in above_links and "Exchange" not in above_links
     assert sorted((r.a, r.b, r.value) for r in found.collect()) == sorted(
         (a, b, a * 10) for b in range(300) if (a := b % 7 * (b % 2)) < 5
